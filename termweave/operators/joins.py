@@ -1,0 +1,30 @@
+"""Joins whose small side is broadcast only behind a size check."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def row_bound(df: DataFrame, limit: int) -> int:
+    """Rows of ``df``, counted up to ``limit + 1`` (enough to decide a broadcast)."""
+    return df.limit(limit + 1).count()
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               bound: int | None = None, bound_from: DataFrame | None = None) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
+
+    The small side is broadcast when its size is proven below ``bound`` rows:
+    either by counting it, or by counting the distinct keys of ``bound_from``
+    (a cheap projection that has at least as many rows as distinct small-side
+    keys, e.g. the key column of the table the small side was aggregated from).
+    Beyond the bound the join is an ordinary shuffle join, which adaptive query
+    execution can still split when a key is skewed.
+    """
+    limit = bound or BROADCAST_ROWS
+    probe = bound_from.distinct() if bound_from is not None else small
+    if row_bound(probe, limit) <= limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
