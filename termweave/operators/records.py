@@ -173,7 +173,9 @@ def raw_mesh_ids(term):
     notes = F.transform(F.filter(notes, lambda s: s.startswith(MESH_ANNOTATION_PREFIX)),
                         lambda s: F.substring(s, prefix_len + 1, 1 << 30))
     notes = F.filter(notes, lambda s: s != "")
-    return F.concat(ids, F.array_except(notes, ids))
+    empty = F.array().cast("array<string>")
+    ids = F.coalesce(ids, empty)
+    return F.concat(ids, F.array_except(F.coalesce(notes, empty), ids))
 
 
 def feed_xrefs(valid: DataFrame) -> DataFrame:
