@@ -90,6 +90,14 @@ def latest_term_records(fingerprinted: DataFrame) -> DataFrame:
                  F.min(feed_position()).alias("first")))
 
 
+def merge_latest(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two latest_term_records results (e.g. of two batches of one feed)."""
+    pos = F.struct("r.crawl_id", "r.page", "r.pos")
+    return (a.unionByName(b).groupBy("term_id")
+            .agg(F.max_by("r", pos).alias("r"), F.sum("n_records").alias("n_records"),
+                 F.min("first").alias("first")))
+
+
 def latest_term_columns(latest: DataFrame) -> DataFrame:
     return latest.select("term_id", "r.iri", "r.label", "r.description", "r.content_hash",
                          "r.crawl_id", "r.page", "r.pos", "n_records")
@@ -125,12 +133,23 @@ def link_shape(term):
             .otherwise(F.lit("other")))
 
 
+def link_state(valid: DataFrame) -> DataFrame:
+    """Per child iri the last record with links: (iri, term_id, url, at), ``at``
+    being that record's feed position, so states of two batches merge by max."""
+    linked = valid.select("iri", "term_id", *KEY, "links").where(F.size("links") > 0)
+    last = F.max_by(F.struct("term_id", F.col("links")[0].alias("url"), feed_position().alias("at")),
+                    feed_position())
+    return linked.groupBy("iri").agg(last.alias("r")).select("iri", "r.term_id", "r.url", "r.at")
+
+
+def merge_link_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("term_id", "url", "at"), F.col("at"))
+    return a.unionByName(b).groupBy("iri").agg(last.alias("r")).select("iri", "r.term_id", "r.url", "r.at")
+
+
 def parent_link_urls(valid: DataFrame) -> DataFrame:
     """Per child iri, the first link of its last record (in feed order) that has links."""
-    linked = valid.select("iri", "term_id", *KEY, "links")
-    linked = linked.where(F.size("links") > 0)
-    last = F.max_by(F.struct("term_id", F.col("links")[0].alias("url")), feed_position())
-    return linked.groupBy("iri").agg(last.alias("r")).select("iri", "r.term_id", "r.url")
+    return link_state(valid).select("iri", "term_id", "url")
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -178,17 +197,32 @@ def raw_mesh_ids(term):
     return F.concat(ids, F.array_except(F.coalesce(notes, empty), ids))
 
 
-def feed_xrefs(valid: DataFrame) -> DataFrame:
-    """MeSH ids per term from its last record with a non-empty raw list, stripped."""
-    lists = valid.select("term_id", *KEY, F.col("mesh_raw").alias("ids"))
-    lists = lists.where(F.size("ids") > 0)
-    last = lists.groupBy("term_id").agg(F.max_by("ids", feed_position()).alias("ids"))
-    return (last.select("term_id", F.explode(F.transform("ids", strip)).alias("mesh_id"))
+def xref_state(valid: DataFrame) -> DataFrame:
+    """Per term the raw MeSH list of its last record with a non-empty one:
+    (term_id, ids, at)."""
+    lists = valid.select("term_id", *KEY, F.col("mesh_raw").alias("ids")).where(F.size("ids") > 0)
+    last = F.max_by(F.struct("ids", feed_position().alias("at")), feed_position())
+    return lists.groupBy("term_id").agg(last.alias("r")).select("term_id", "r.ids", "r.at")
+
+
+def merge_xref_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("ids", "at"), F.col("at"))
+    return a.unionByName(b).groupBy("term_id").agg(last.alias("r")).select("term_id", "r.ids", "r.at")
+
+
+def xrefs_from_state(state: DataFrame) -> DataFrame:
+    """Distinct stripped, non-empty MeSH ids per term, with the constant database."""
+    return (state.select("term_id", F.explode(F.transform("ids", strip)).alias("mesh_id"))
             .where(F.col("mesh_id") != "")
             .distinct()
             .select("term_id", "mesh_id", F.lit(MESH_DATABASE).alias("database")))
 
 
+def feed_xrefs(valid: DataFrame) -> DataFrame:
+    """MeSH ids per term from its last record with a non-empty raw list, stripped."""
+    return xrefs_from_state(xref_state(valid))
+
+
 def xref_vocabulary(valid: DataFrame) -> DataFrame:
     """Database names and annotation prefixes in the feed, with whether MeSH matches."""
     structured = valid.select(F.explode(F.filter(J.array_at(F.col("term"), "$.obo_xref"), J.is_object)).alias("e"))

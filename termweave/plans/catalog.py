@@ -186,33 +186,31 @@ def xref_drift(spark, tables_dir) -> DataFrame:
     return C.xref_drift(R.feed_xrefs(_valid(t)), t.stored_terms, t.stored_xrefs)
 
 
-def _full_plan(t: Tables) -> load.LoadPlan:
-    return load.plan_load(t.term_pages, t.parent_responses, _store(t), "full", staged=False)
+def _edges(t: Tables) -> load.EdgePlan:
+    return load.plan_edges(t.term_pages, t.parent_responses, t.stored_terms)
 
 
 def resolved_edges(spark, tables_dir) -> DataFrame:
     """The is_a edges a full load derives from the feed's links and the lookups."""
-    p = _full_plan(_t(spark, tables_dir))
-    return p.resolved.select("child_term_id", "parent_term_id").distinct().withColumn(
-        "relationship_type", F.lit(load.EDGE_TYPE))
+    p = _edges(_t(spark, tables_dir))
+    return p.resolved.withColumn("relationship_type", F.lit(load.EDGE_TYPE))
 
 
 def dropped_edges(spark, tables_dir) -> DataFrame:
     """Parent references a load drops because the child or parent is unknown."""
-    p = _full_plan(_t(spark, tables_dir))
+    p = _edges(_t(spark, tables_dir))
     return load.dropped_edges(p.candidates, p.terms)
 
 
 def edge_drift(spark, tables_dir) -> DataFrame:
     """Per stored child: parents the feed adds or drops against the stored edges."""
     t = _t(spark, tables_dir)
-    p = _full_plan(t)
-    return C.edge_drift(p.resolved, t.stored_terms, t.stored_relationships)
+    return C.edge_drift(_edges(t).resolved, t.stored_terms, t.stored_relationships)
 
 
 def iri_conflicts(spark, tables_dir) -> DataFrame:
     """IRIs a full load would give to several term ids."""
-    return I.iri_conflicts(_full_plan(_t(spark, tables_dir)).terms)
+    return I.iri_conflicts(_edges(_t(spark, tables_dir)).terms)
 
 
 def load_counts(spark, tables_dir, mode: str = DEFAULT_MODE) -> DataFrame:

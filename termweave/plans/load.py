@@ -168,6 +168,36 @@ def merge_terms(stored: DataFrame, latest: DataFrame, run_ts) -> DataFrame:
     return old.unionByName(new).select(*schemas.TERMS.fieldNames())
 
 
+def merged_iris(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """(term_id, iri) of the terms a full merge would hold, without assigning ids:
+    a feed term takes the IRI of its latest record, other stored terms keep theirs."""
+    l = latest.select("term_id", F.col("r.iri").alias("n_iri"), F.lit(True).alias("_f"))
+    j = stored.select("term_id", "iri").join(l, "term_id", "full_outer")
+    return j.select("term_id", F.when(F.col("_f"), F.col("n_iri")).otherwise(F.col("iri")).alias("iri"))
+
+
+@dataclass
+class EdgePlan:
+    """The edge side of a full load, on business keys only."""
+    terms: DataFrame
+    candidates: DataFrame
+    resolved: DataFrame
+
+
+def plan_edges(pages: DataFrame, responses: DataFrame, stored_terms: DataFrame) -> EdgePlan:
+    """Candidates and resolved (child_term_id, parent_term_id) pairs of a full load."""
+    valid = R.valid_terms(feed.term_records(pages)).drop("term")
+    fp = R.with_fingerprint(valid)
+    terms = merged_iris(stored_terms, R.latest_term_records(fp))
+    cands = R.parent_link_urls(valid).join(R.parent_iris(responses), "url")
+    child = terms.select("iri", F.col("term_id").alias("child_term_id"))
+    parent = terms.select(F.col("iri").alias("parent_iri"), F.col("term_id").alias("parent_term_id"))
+    resolved = (cands.select("iri", "parent_iri").distinct()
+                .join(child, "iri").join(parent, "parent_iri")
+                .select("child_term_id", "parent_term_id").distinct())
+    return EdgePlan(terms, cands, resolved)
+
+
 def insert_absent(stored: DataFrame, candidates: DataFrame, key: list, extra: dict,
                   schema) -> tuple[DataFrame, DataFrame]:
     """Candidates whose natural key is not stored yet get ids above the stored
@@ -220,6 +250,87 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass
+class FeedState:
+    """What a load takes from the feed, reduced per key and mergeable.
+
+    latest: per term_id the last record (``r``), the first position and the
+    record count; synonyms: distinct (term_id, synonym); links: per child iri
+    the last (term_id, url, at); xref_lists: per term_id the last raw MeSH list.
+    Every part keeps feed positions, so two states merge by "greatest position
+    wins" whatever order batches arrive in.
+    """
+    latest: DataFrame
+    synonyms: DataFrame
+    links: DataFrame
+    xref_lists: DataFrame
+
+    @staticmethod
+    def of(active: DataFrame) -> "FeedState":
+        return FeedState(R.latest_term_records(active), R.feed_synonyms(active),
+                         R.link_state(active), R.xref_state(active))
+
+    def merge(self, other: "FeedState") -> "FeedState":
+        return FeedState(R.merge_latest(self.latest, other.latest),
+                         self.synonyms.unionByName(other.synonyms).distinct(),
+                         R.merge_link_states(self.links, other.links),
+                         R.merge_xref_states(self.xref_lists, other.xref_lists))
+
+    def staged(self) -> "FeedState":
+        return FeedState(*[stage(df) for df in (self.latest, self.synonyms, self.links, self.xref_lists)])
+
+
+@dataclass
+class Built:
+    terms: DataFrame
+    candidates: DataFrame
+    resolved: DataFrame
+    new_synonyms: DataFrame
+    new_edges: DataFrame
+    new_xrefs: DataFrame
+    synonyms: DataFrame
+    relationships: DataFrame
+    xrefs: DataFrame
+    violations: DataFrame
+
+
+def build_store(state: FeedState, responses: DataFrame, store: Store, run_ts,
+                staged: bool = True) -> Built:
+    """The store after merging a feed state: terms, then child rows, then the gate."""
+    terms = merge_terms(store.terms, state.latest, run_ts)
+    if staged:
+        terms = stage(terms)
+    pk = terms.select(F.col("id").alias("term_pk"), "term_id")
+    syn_cand = state.synonyms.join(pk, "term_id").select("term_pk", "synonym")
+    new_syn, synonyms = insert_absent(store.synonyms, syn_cand, ["term_pk", "synonym"],
+                                      {"synonym_type": F.lit(None).cast("string")}, schemas.SYNONYMS)
+    links = state.links.select("iri", "term_id", "url")
+    cands, resolved = resolve_edges(links, R.parent_iris(responses), terms)
+    new_edges, relationships = insert_absent(
+        store.relationships, resolved.select("child_id", "parent_id"), ["child_id", "parent_id"],
+        {"relationship_type": F.lit(EDGE_TYPE)}, schemas.RELATIONSHIPS)
+    x_cand = R.xrefs_from_state(state.xref_lists).join(pk, "term_id").select("term_pk", "mesh_id")
+    new_x, xrefs = insert_absent(store.xrefs, x_cand, ["term_pk", "mesh_id"],
+                                 {"database": F.lit(R.MESH_DATABASE)}, schemas.XREFS)
+    violations = touched_violations(terms, state.latest.select("term_id"), new_syn, new_edges, new_x)
+    return Built(terms, cands, resolved, new_syn, new_edges, new_x, synonyms, relationships, xrefs,
+                 violations)
+
+
+def counts_from(n_fetched: int, n_invalid: int, n_unchanged: int, latest: DataFrame,
+                stored_terms: DataFrame) -> dict:
+    """Run counters from record totals and the merged latest records."""
+    ids = stored_terms.select("term_id").distinct().withColumn("_s", F.lit(True))
+    per = latest.select("term_id", "n_records").join(ids, "term_id", "left")
+    row = per.agg(F.count_if(F.col("_s").isNull()).alias("ins"),
+                  F.count_if(F.col("_s").isNotNull()).alias("upd"),
+                  F.coalesce(F.sum(F.col("n_records") - 1), F.lit(0)).alias("sup")).first()
+    return {"terms_fetched": int(n_fetched), "terms_invalid": int(n_invalid),
+            "terms_unchanged": int(n_unchanged), "terms_inserted": int(row["ins"]),
+            "terms_updated": int(row["upd"]), "superseded": int(row["sup"]),
+            "terms_skipped": int(n_invalid) + int(n_unchanged)}
+
+
 def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str = "full",
               run_ts=DEFAULT_RUN_TS, limit: int = 0, staged: bool = True) -> LoadPlan:
     """Define every frame of a load.  ``limit`` applies only in test mode."""
@@ -238,42 +349,21 @@ def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str =
     if staged:
         fp = stage(fp)
         rejected = stage(rejected)
-    counted = records.select("crawl_id", "page", "pos")
     classified = C.classify(fp, store.terms)
-    if mode == "incremental":
-        active = classified.where(F.col("status") != "unchanged")
-    else:
-        active = classified
-    latest = R.latest_term_records(active)
-    terms = merge_terms(store.terms, latest, run_ts)
-    if staged:
-        terms = stage(terms)
-
-    pk = terms.select(F.col("id").alias("term_pk"), "term_id")
-    syn_cand = R.feed_synonyms(active).join(pk, "term_id").select("term_pk", "synonym")
-    new_syn, synonyms = insert_absent(store.synonyms, syn_cand, ["term_pk", "synonym"],
-                                      {"synonym_type": F.lit(None).cast("string")}, schemas.SYNONYMS)
-
-    links = R.parent_link_urls(active)
-    parent_refs = R.parent_iris(responses)
-    cands, resolved = resolve_edges(links, parent_refs, terms)
-    new_edges, relationships = insert_absent(
-        store.relationships, resolved.select("child_id", "parent_id"), ["child_id", "parent_id"],
-        {"relationship_type": F.lit(EDGE_TYPE)}, schemas.RELATIONSHIPS)
-
-    x_cand = R.feed_xrefs(active).join(pk, "term_id").select("term_pk", "mesh_id")
-    new_x, xrefs = insert_absent(store.xrefs, x_cand, ["term_pk", "mesh_id"],
-                                 {"database": F.lit(R.MESH_DATABASE)}, schemas.XREFS)
-
-    n_fetched = counted.agg(F.count(F.lit(1)).alias("terms_fetched"))
+    active = classified.where(F.col("status") != "unchanged") if mode == "incremental" else classified
+    state = FeedState.of(active)
+    built = build_store(state, responses, store, run_ts, staged)
+    n_fetched = records.select("crawl_id").agg(F.count(F.lit(1)).alias("terms_fetched"))
     n_invalid = rejected.agg(F.count(F.lit(1)).alias("terms_invalid"))
-    counts = C.load_counts(n_fetched, n_invalid, classified, "incremental" if mode == "incremental" else "full")
-    violations = touched_violations(terms, latest.select("term_id"), new_syn, new_edges, new_x)
+    counts = C.load_counts(n_fetched, n_invalid, classified,
+                           "incremental" if mode == "incremental" else "full")
     return LoadPlan(records=records, rejected=rejected, classified=classified, active=active,
-                    latest=latest, terms=terms, links=links, parent_refs=parent_refs,
-                    candidates=cands, resolved=resolved, new_synonyms=new_syn, new_edges=new_edges,
-                    new_xrefs=new_x, synonyms=synonyms, relationships=relationships, xrefs=xrefs,
-                    counts=counts, violations=violations)
+                    latest=state.latest, terms=built.terms, links=state.links,
+                    parent_refs=R.parent_iris(responses), candidates=built.candidates,
+                    resolved=built.resolved, new_synonyms=built.new_synonyms,
+                    new_edges=built.new_edges, new_xrefs=built.new_xrefs, synonyms=built.synonyms,
+                    relationships=built.relationships, xrefs=built.xrefs, counts=counts,
+                    violations=built.violations)
 
 
 # ---------------------------------------------------------------- ledger
@@ -345,6 +435,33 @@ def _as_datetime(run_ts):
     return dt.datetime.fromisoformat(str(run_ts))
 
 
+LEDGER_COUNTERS = ("terms_fetched", "terms_inserted", "terms_updated", "terms_skipped",
+                   "terms_invalid", "terms_unchanged")
+
+
+def publish(spark: SparkSession, built: Built, counts: dict, ledger: Ledger, execution_id: int,
+            mode: str, started, out_root: str, run: str, input_terms: DataFrame,
+            quarantine: str) -> LoadResult:
+    """Gate, write one new version of all four tables and close the run."""
+    ledger_counts = {k: counts[k] for k in LEDGER_COUNTERS}
+    broken = [r.asDict() for r in built.violations.where(F.col("n") > 0).collect()]
+    if broken:
+        msg = "; ".join(f"{b['table_name']}.{b['rule']}={b['n']}" for b in broken)
+        ledger.close_run(execution_id, mode, started, started, "failed", ledger_counts,
+                         "integrity: " + msg)
+        return LoadResult(execution_id, "failed", None, input_terms, counts, broken, quarantine)
+    version = os.path.join(out_root, "versions", run)
+    tables = {"terms": built.terms.sortWithinPartitions("term_id"),
+              "synonyms": built.synonyms.sortWithinPartitions("term_pk"),
+              "relationships": built.relationships.sortWithinPartitions("child_id"),
+              "xrefs": built.xrefs.sortWithinPartitions("term_pk")}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(version, name))
+    ledger.close_run(execution_id, mode, started, started, "success", ledger_counts)
+    return LoadResult(execution_id, "success", version, Store.read(spark, version).terms, counts, [],
+                      quarantine)
+
+
 def run_load(spark: SparkSession, pages: DataFrame, responses: DataFrame, store: Store,
              out_root: str, mode: str = "full", run_ts=DEFAULT_RUN_TS, limit: int = 100,
              history: DataFrame | None = None) -> LoadResult:
@@ -364,30 +481,10 @@ def run_load(spark: SparkSession, pages: DataFrame, responses: DataFrame, store:
         plan = plan_load(pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
         plan.rejected.write.mode("errorifexists").parquet(quarantine)
         counts = plan.counts.first().asDict()
-        broken = [r.asDict() for r in plan.violations.where(F.col("n") > 0).collect()]
-        ledger_counts = {
-            "terms_fetched": counts["terms_fetched"],
-            "terms_inserted": counts["terms_inserted"],
-            "terms_updated": counts["terms_updated"],
-            "terms_skipped": counts["terms_skipped"],
-            "terms_invalid": counts["terms_invalid"],
-            "terms_unchanged": counts["terms_unchanged"],
-        }
-        if broken:
-            msg = "; ".join(f"{b['table_name']}.{b['rule']}={b['n']}" for b in broken)
-            ledger.close_run(execution_id, mode, started, started, "failed", ledger_counts,
-                             "integrity: " + msg)
-            return LoadResult(execution_id, "failed", None, store.terms, counts, broken, quarantine)
-        version = os.path.join(out_root, "versions", run)
-        tables = {"terms": plan.terms.sortWithinPartitions("term_id"),
-                  "synonyms": plan.synonyms.sortWithinPartitions("term_pk"),
-                  "relationships": plan.relationships.sortWithinPartitions("child_id"),
-                  "xrefs": plan.xrefs.sortWithinPartitions("term_pk")}
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(os.path.join(version, name))
-        ledger.close_run(execution_id, mode, started, started, "success", ledger_counts)
-        published = Store.read(spark, version)
-        return LoadResult(execution_id, "success", version, published.terms, counts, [], quarantine)
+        built = Built(plan.terms, plan.candidates, plan.resolved, plan.new_synonyms, plan.new_edges,
+                      plan.new_xrefs, plan.synonyms, plan.relationships, plan.xrefs, plan.violations)
+        return publish(spark, built, counts, ledger, execution_id, mode, started, out_root, run,
+                       store.terms, quarantine)
     except Exception as exc:
         ledger.close_run(execution_id, mode, started, started, "failed", {}, str(exc)[:2000])
         raise
