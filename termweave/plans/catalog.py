@@ -381,6 +381,36 @@ def approx_fanout_quantiles(spark, tables_dir) -> DataFrame:
     return H.approx_fanout_quantiles(*_tr(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- streaming
+
+def ingest_stream(spark, tables_dir, mode: str = DEFAULT_MODE, run_ts=load.DEFAULT_RUN_TS,
+                  out_root=None) -> DataFrame:
+    """Streaming load of landed pages; ends in the same store as the batch load."""
+    from termweave.sources.tables import table_path
+    from termweave.streaming.ingest import ingest_stream as run_stream
+    t = _t(spark, tables_dir)
+    root = out_root or work_folder(spark, "streams")
+    res = run_stream(spark, table_path(tables_dir, "term_pages"), t.parent_responses, _store(t), root,
+                     mode, run_ts, history=t.run_history)
+    return res.terms
+
+
+def stream_fetch_health(spark, tables_dir, out_root=None) -> DataFrame:
+    """Hourly fetch attempts and failures per ontology, maintained as pages land."""
+    from termweave.sources.tables import table_path
+    from termweave.streaming.health import fetch_health_stream
+    root = out_root or work_folder(spark, "streams")
+    return fetch_health_stream(spark, table_path(tables_dir, "term_pages"), root)
+
+
+def stream_run_status(spark, tables_dir, out_root=None) -> DataFrame:
+    """Current state of each run, maintained from ledger events as they arrive."""
+    from termweave.sources.tables import table_path
+    from termweave.streaming.runs import run_status_stream
+    root = out_root or work_folder(spark, "streams")
+    return run_status_stream(spark, table_path(tables_dir, "run_history"), root)
+
+
 # ---------------------------------------------------------------- ledger
 
 def _state(spark, tables_dir) -> DataFrame:
