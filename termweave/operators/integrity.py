@@ -138,3 +138,42 @@ def cascade_delete(requests: DataFrame, terms, synonyms, relationships, xrefs):
         "stored_xrefs": xrefs.join(deleted.withColumnRenamed("id", "term_pk"), "term_pk", "left_anti"),
     }
     return kept, deleted
+
+
+# Reference SQL of the integrity report (DuckDB dialect, tables as views).
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'stored_terms' AS table_name, 'not_null' AS rule, count(*) AS n FROM stored_terms
+  WHERE id IS NULL OR term_id IS NULL OR iri IS NULL OR label IS NULL OR created_at IS NULL OR updated_at IS NULL
+UNION ALL SELECT 'stored_terms', 'unique_id', count(*) - count(DISTINCT id) FROM stored_terms
+UNION ALL SELECT 'stored_terms', 'unique_term_id', count(*) - count(DISTINCT term_id) FROM stored_terms
+UNION ALL SELECT 'stored_terms', 'unique_iri', count(*) - count(DISTINCT iri) FROM stored_terms
+UNION ALL SELECT 'stored_terms', 'term_id_length', count(*) FROM stored_terms WHERE length(term_id) > 50
+UNION ALL SELECT 'stored_synonyms', 'not_null', count(*) FROM stored_synonyms
+  WHERE id IS NULL OR term_pk IS NULL OR synonym IS NULL
+UNION ALL SELECT 'stored_synonyms', 'unique_pair', count(*) - (SELECT count(*) FROM (
+  SELECT DISTINCT term_pk, synonym FROM stored_synonyms WHERE term_pk IS NOT NULL AND synonym IS NOT NULL))
+  FROM stored_synonyms
+UNION ALL SELECT 'stored_synonyms', 'fk_term', count(*) FROM stored_synonyms s
+  WHERE term_pk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = s.term_pk)
+UNION ALL SELECT 'stored_relationships', 'not_null', count(*) FROM stored_relationships
+  WHERE id IS NULL OR child_id IS NULL OR parent_id IS NULL
+UNION ALL SELECT 'stored_relationships', 'unique_pair', count(*) - (SELECT count(*) FROM (
+  SELECT DISTINCT child_id, parent_id FROM stored_relationships
+  WHERE child_id IS NOT NULL AND parent_id IS NOT NULL)) FROM stored_relationships
+UNION ALL SELECT 'stored_relationships', 'fk_child', count(*) FROM stored_relationships r
+  WHERE child_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = r.child_id)
+UNION ALL SELECT 'stored_relationships', 'fk_parent', count(*) FROM stored_relationships r
+  WHERE parent_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = r.parent_id)
+UNION ALL SELECT 'stored_xrefs', 'not_null', count(*) FROM stored_xrefs
+  WHERE id IS NULL OR term_pk IS NULL OR mesh_id IS NULL
+UNION ALL SELECT 'stored_xrefs', 'unique_pair', count(*) - (SELECT count(*) FROM (
+  SELECT DISTINCT term_pk, mesh_id FROM stored_xrefs WHERE term_pk IS NOT NULL AND mesh_id IS NOT NULL))
+  FROM stored_xrefs
+UNION ALL SELECT 'stored_xrefs', 'fk_term', count(*) FROM stored_xrefs x
+  WHERE term_pk IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = x.term_pk)
+UNION ALL SELECT 'stored_xrefs', 'mesh_id_length', count(*) FROM stored_xrefs WHERE length(mesh_id) > 50
+UNION ALL SELECT 'run_history', 'bad_status', count(*) FROM run_history
+  WHERE status IS NULL OR status NOT IN ('running', 'success', 'failed')
+UNION ALL SELECT 'run_history', 'bad_mode', count(*) FROM run_history
+  WHERE execution_mode IS NULL OR execution_mode NOT IN ('full', 'incremental', 'test')
+"""

@@ -68,3 +68,56 @@ def stuck_runs(state: DataFrame, as_of, max_hours: float = 6.0) -> DataFrame:
     hours = F.timestamp_diff("MICROSECOND", F.col("started_at"), as_of) / 3.6e9
     return (state.where((F.col("status") == "running") & (hours > F.lit(float(max_hours))))
             .select("execution_id", "execution_mode", "started_at", hours.alias("hours_open")))
+
+
+# Reference SQL of the ledger reports (DuckDB dialect, run_history as a view).
+RUN_LEDGER_STATE_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY execution_id ORDER BY event_ts DESC, event_id DESC) AS rn
+  FROM run_history)
+SELECT execution_id, execution_mode, status, started_at,
+       CASE WHEN status = 'running' THEN NULL ELSE completed_at END AS completed_at,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_fetched END AS terms_fetched,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_inserted END AS terms_inserted,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_updated END AS terms_updated,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_skipped END AS terms_skipped,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_invalid END AS terms_invalid,
+       CASE WHEN status = 'running' THEN NULL ELSE terms_unchanged END AS terms_unchanged,
+       CASE WHEN status = 'running' THEN NULL ELSE error_message END AS error_message
+FROM ranked WHERE rn = 1
+"""
+
+RECENT_RUNS_SQL = """
+WITH state AS (""" + RUN_LEDGER_STATE_SQL + """)
+SELECT execution_id, started_at, completed_at, status, execution_mode, terms_fetched, terms_inserted,
+       terms_updated,
+       CAST(row_number() OVER (ORDER BY started_at DESC, execution_id DESC) AS INTEGER) AS rank
+FROM state ORDER BY started_at DESC, execution_id DESC LIMIT 5
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = """
+WITH state AS (""" + RUN_LEDGER_STATE_SQL + """)
+SELECT max(completed_at) AS last_completed_at FROM state
+WHERE status = 'success' AND execution_mode = 'full'
+"""
+
+RUN_MODE_SUMMARY_SQL = """
+WITH state AS (""" + RUN_LEDGER_STATE_SQL + """)
+SELECT execution_mode, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'success') AS succeeded,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'running') AS running,
+       avg(date_diff('microsecond', started_at, completed_at) / 1e6)
+         FILTER (WHERE completed_at IS NOT NULL) AS avg_seconds,
+       CAST(coalesce(sum(terms_fetched), 0) AS BIGINT) AS terms_fetched
+FROM state GROUP BY execution_mode
+"""
+
+STUCK_RUNS_SQL = """
+WITH state AS (""" + RUN_LEDGER_STATE_SQL + """),
+     latest_event AS (SELECT max(event_ts) AS as_of FROM run_history)
+SELECT execution_id, execution_mode, started_at,
+       date_diff('microsecond', started_at, as_of) / 3.6e9 AS hours_open
+FROM state, latest_event
+WHERE status = 'running' AND date_diff('microsecond', started_at, as_of) / 3.6e9 > 6
+"""

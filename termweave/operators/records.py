@@ -248,3 +248,15 @@ def link_shapes(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.coalesce(F.col("n"), F.lit(0)) > 0).alias("with_url"),
         F.count_if(F.coalesce(F.col("n"), F.lit(0)) >= 2).alias("multi_url"))
+
+
+# Reference SQL of the lookup report (DuckDB dialect, parent_responses as a view).
+FETCH_OUTCOMES_SQL = """
+WITH latest AS (SELECT url, arg_max(status, fetched_at) AS status FROM parent_responses GROUP BY url)
+SELECT count(*) AS urls,
+       count(*) FILTER (WHERE status = 200) AS succeeded,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status NOT IN (200, 404)) AS failed,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE status = 200)) / count(*) END AS success_rate
+FROM latest
+"""

@@ -148,3 +148,72 @@ def stale_terms(terms, valid_term_ids: DataFrame) -> DataFrame:
 __all__ = ["table_counts", "table_summary", "term_profile", "term_fanout", "orphan_synonyms",
            "orphan_relationships", "edge_labels", "xref_listing", "mesh_to_terms", "shared_synonyms",
            "approx_distinct_synonyms", "null_hash_terms", "stale_terms", "sorted_distinct"]
+
+
+# Reference SQL of the reports above (DuckDB dialect, store tables as views).
+TABLE_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM stored_terms) AS total_terms,
+       (SELECT count(*) FROM stored_synonyms) AS total_synonyms,
+       (SELECT count(*) FROM stored_relationships) AS total_relationships,
+       (SELECT count(*) FROM stored_xrefs) AS total_mesh_refs
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT * FROM (
+  SELECT 'stored_terms' AS table_name, count(*) AS row_count FROM stored_terms
+  UNION ALL SELECT 'stored_synonyms', count(*) FROM stored_synonyms
+  UNION ALL SELECT 'stored_relationships', count(*) FROM stored_relationships
+  UNION ALL SELECT 'stored_xrefs', count(*) FROM stored_xrefs
+) ORDER BY table_name
+"""
+
+TERM_PROFILE_SQL = """
+WITH syn AS (SELECT term_pk AS id, list_sort(list(DISTINCT synonym)) AS synonyms
+             FROM stored_synonyms GROUP BY term_pk),
+     par AS (SELECT r.child_id AS id, list_sort(list(DISTINCT p.term_id)) AS parents
+             FROM stored_relationships r JOIN stored_terms p ON p.id = r.parent_id GROUP BY r.child_id),
+     mesh AS (SELECT term_pk AS id, list_sort(list(DISTINCT mesh_id)) AS mesh_refs
+              FROM stored_xrefs GROUP BY term_pk)
+SELECT t.id, t.term_id, t.label, syn.synonyms, par.parents, mesh.mesh_refs
+FROM stored_terms t LEFT JOIN syn USING (id) LEFT JOIN par USING (id) LEFT JOIN mesh USING (id)
+"""
+
+TERM_FANOUT_SQL = """
+SELECT t.term_id, t.label, t.description,
+       (SELECT count(DISTINCT synonym) FROM stored_synonyms s WHERE s.term_pk = t.id) AS synonym_count,
+       (SELECT count(DISTINCT parent_id) FROM stored_relationships r WHERE r.child_id = t.id) AS parent_count,
+       (SELECT count(DISTINCT mesh_id) FROM stored_xrefs x WHERE x.term_pk = t.id) AS mesh_xref_count
+FROM stored_terms t WHERE t.term_id = 'VXO:000000002'
+"""
+
+ORPHAN_SYNONYMS_SQL = """
+SELECT count(*) AS orphaned_synonyms FROM stored_synonyms s
+WHERE NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = s.term_pk)
+"""
+
+ORPHAN_RELATIONSHIPS_SQL = """
+SELECT count(*) AS orphaned_relationships FROM stored_relationships r
+WHERE NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = r.child_id)
+   OR NOT EXISTS (SELECT 1 FROM stored_terms t WHERE t.id = r.parent_id)
+"""
+
+EDGE_LABELS_SQL = """
+SELECT r.id AS edge_id, c.term_id, c.label, p.term_id AS parent_term_id, p.label AS parent_label
+FROM stored_relationships r JOIN stored_terms c ON c.id = r.child_id JOIN stored_terms p ON p.id = r.parent_id
+"""
+
+XREF_LISTING_SQL = """
+SELECT x.id AS xref_id, t.term_id, t.label, x.mesh_id, x.database
+FROM stored_xrefs x JOIN stored_terms t ON t.id = x.term_pk
+"""
+
+MESH_TO_TERMS_SQL = """
+SELECT x.mesh_id, count(DISTINCT t.term_id) AS n_terms, list_sort(list(DISTINCT t.term_id)) AS term_ids
+FROM stored_xrefs x JOIN stored_terms t ON t.id = x.term_pk GROUP BY x.mesh_id
+"""
+
+SHARED_SYNONYMS_SQL = """
+SELECT s.synonym, count(DISTINCT t.term_id) AS n_terms, list_sort(list(DISTINCT t.term_id)) AS term_ids
+FROM stored_synonyms s JOIN stored_terms t ON t.id = s.term_pk
+GROUP BY s.synonym HAVING count(DISTINCT t.term_id) >= 2
+"""
