@@ -87,29 +87,37 @@ def page_table(pages: DataFrame) -> DataFrame:
                     F.coalesce("n_records", F.lit(0)).alias("n_records")))
 
 
-def feed_ends(pages_tbl: DataFrame) -> DataFrame:
+def feed_ends(pages_tbl: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Where each crawl's feed ends.
 
     Columns: crawl_id, ontology, feed_pages (the feed is pages 0..feed_pages-1),
     end_page (first page after the feed, NULL after a last page), end_reason.
     Candidates are bad pages, the page after a last page and the first page
     number that never landed; the smallest wins, a last page first on a tie.
+
+    ``landed`` (crawl_id, page, ontology per landed page, e.g. ``page_stats``)
+    lets the gap and crawl lists come from a body-free projection, so the
+    flagged page table (which needs parsed bodies) is read once.
     """
+    landed = (landed if landed is not None else pages_tbl).select("crawl_id", "page", "ontology")
     p = pages_tbl.where(F.col("page") >= 0)
-    landed = p.select("crawl_id", "page")
-    bad = p.where(F.col("bad_reason").isNotNull()).select(
-        "crawl_id", F.col("page").alias("stop"), F.col("bad_reason").alias("reason"), F.lit(1).alias("rank"))
-    after_last = p.where(F.col("good") & F.col("last")).select(
-        "crawl_id", (F.col("page") + 1).alias("stop"), F.lit("last_page").alias("reason"), F.lit(0).alias("rank"))
-    gaps = (landed.select("crawl_id", (F.col("page") + 1).alias("page"))
-            .join(landed, ["crawl_id", "page"], "left_anti")
+    cand = F.struct
+    stops = p.select("crawl_id", F.explode(F.array(
+        F.when(F.col("bad_reason").isNotNull(),
+               cand(F.col("page").alias("stop"), F.col("bad_reason").alias("reason"), F.lit(1).alias("rank"))),
+        F.when(F.col("good") & F.col("last"),
+               cand((F.col("page") + 1).alias("stop"), F.lit("last_page").alias("reason"), F.lit(0).alias("rank"))),
+    )).alias("c")).where(F.col("c").isNotNull()).select("crawl_id", "c.stop", "c.reason", "c.rank")
+    pages_in = landed.where(F.col("page") >= 0).select("crawl_id", "page")
+    gaps = (pages_in.select("crawl_id", (F.col("page") + 1).alias("page"))
+            .join(pages_in, ["crawl_id", "page"], "left_anti")
             .select("crawl_id", F.col("page").alias("stop"), F.lit("missing").alias("reason"), F.lit(1).alias("rank")))
-    crawls = pages_tbl.groupBy("crawl_id").agg(
+    crawls = landed.groupBy("crawl_id").agg(
         F.min("ontology").alias("ontology"),
         F.min(F.when(F.col("page") >= 0, F.col("page"))).alias("first_page"))
     no_first = crawls.where(F.coalesce(F.col("first_page") != 0, F.lit(True))).select(
         "crawl_id", F.lit(0).alias("stop"), F.lit("missing").alias("reason"), F.lit(1).alias("rank"))
-    cands = bad.unionByName(after_last).unionByName(gaps).unionByName(no_first)
+    cands = stops.unionByName(gaps).unionByName(no_first)
     ends = (cands.groupBy("crawl_id")
             .agg(F.min_by(F.struct("stop", "reason"), F.struct("stop", "rank")).alias("e"))
             .select("crawl_id", F.col("e.stop").alias("feed_pages"), F.col("e.reason").alias("end_reason")))
@@ -126,7 +134,7 @@ def term_records(pages: DataFrame, crawl_bound: int | None = None) -> DataFrame:
     Columns: crawl_id, ontology, page, pos, term (variant), obo_id, iri, label,
     with the three strings raw and NULL when absent, null or not a string.
     """
-    ends = feed_ends(page_table(pages)).select("crawl_id", "ontology", "feed_pages")
+    ends = feed_ends(page_table(pages), page_stats(pages)).select("crawl_id", "ontology", "feed_pages")
     used = used_pages(pages).where(F.col("good")).select("crawl_id", "page", "terms")
     fed = join_small(used, ends, "crawl_id", "inner", bound=crawl_bound,
                      bound_from=pages.select("crawl_id"))
@@ -144,7 +152,7 @@ def term_records(pages: DataFrame, crawl_bound: int | None = None) -> DataFrame:
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Per crawl: attempts, failures, retries, the feed's length and why it ended."""
     tbl = page_table(pages)
-    ends = feed_ends(tbl)
+    ends = feed_ends(tbl, page_stats(pages))
     per_crawl = (tbl.join(ends.select("crawl_id", "feed_pages"), "crawl_id")
                  .groupBy("crawl_id")
                  .agg(F.sum("attempts").alias("attempts"),
