@@ -1,0 +1,33 @@
+"""Connected components of a table of links."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` (the smallest node of its component) from links ``a``, ``b`` of longs.
+
+    Each round points a node's larger neighbours, then its smaller ones, at the
+    smallest node among them, until every component is a star around its smallest
+    node.  The number of rounds grows with the logarithm of a component's size.
+    Needs a checkpoint folder.  Nodes without links are absent.
+    """
+    def smallest(edges: DataFrame, node: str, other: str) -> DataFrame:
+        least = edges.groupBy(F.col(node).alias("hub")).agg(F.least(F.min(other), F.min(node)).alias("least"))
+        return edges.join(least, F.col(node) == F.col("hub"))
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while (now := state(edges)) != before:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = smallest(both, "a", "b").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        down = smallest(large, "a", "b")
+        edges = (down.select("b", "least").union(down.select(F.col("a"), F.col("least"))).toDF("a", "b")
+                 .where("a <> b").distinct().checkpoint())
+        before = now
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
