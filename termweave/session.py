@@ -12,19 +12,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  Only
-    when it is unset (a local session) is a fresh local folder taken.
+    On a cluster this setting must name storage that every executor can reach.  A
+    session that runs in one process may leave it unset and gets a new local folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root:
-        return os.path.dirname(root.rstrip("/")) if _is_context_subdir(root) else root
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="termweave-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root
+    current = sc.getCheckpointDir()
+    if not current:
+        if not root and not sc.master.startswith("local["):
+            raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that the driver and all executors share.")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="termweave-"))
+        current = sc.getCheckpointDir()
+    return root or (os.path.dirname(current.rstrip("/")) if _is_context_subdir(current) else current)
 
 
 def _is_context_subdir(path: str) -> bool:
