@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import json as J
-from termweave.operators.joins import join_small
 
 FEED_ORDER = ["crawl_id", "page", "pos"]
 
@@ -128,7 +127,7 @@ def feed_ends(pages_tbl: DataFrame, landed: DataFrame | None = None) -> DataFram
                     F.coalesce("end_reason", F.lit("missing")).alias("end_reason")))
 
 
-def term_records(pages: DataFrame, crawl_bound: int | None = None) -> DataFrame:
+def term_records(pages: DataFrame) -> DataFrame:
     """One row per JSON-object term record of each crawl's feed, in feed order.
 
     Columns: crawl_id, ontology, page, pos, term (variant), obo_id, iri, label,
@@ -136,8 +135,7 @@ def term_records(pages: DataFrame, crawl_bound: int | None = None) -> DataFrame:
     """
     ends = feed_ends(page_table(pages), page_stats(pages)).select("crawl_id", "ontology", "feed_pages")
     used = used_pages(pages).where(F.col("good")).select("crawl_id", "page", "terms")
-    fed = join_small(used, ends, "crawl_id", "inner", bound=crawl_bound,
-                     bound_from=pages.select("crawl_id"))
+    fed = used.join(ends, "crawl_id")
     fed = fed.where((F.col("page") >= 0) & (F.col("page") < F.col("feed_pages")))
     recs = fed.select("crawl_id", "ontology", "page", F.posexplode("terms").alias("pos", "term"))
     recs = recs.where(J.is_object(F.col("term")))

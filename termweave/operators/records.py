@@ -47,28 +47,37 @@ def normalized(records: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason)
 
 
-def valid_terms(records: DataFrame) -> DataFrame:
-    """Records with a term id, an IRI and a label, normalized.
+def judged_terms(records: DataFrame) -> DataFrame:
+    """Every record with its normalized fields and ``reason``, the first failing check (null if valid).
 
-    Columns: crawl_id, ontology, page, pos, term (variant), term_id, iri, label,
-    description, and the record's lists as plain arrays: synonyms_raw (string
-    synonyms, unstripped), links (parent link URLs) and mesh_raw (raw MeSH ids).
-    Unused columns are pruned by the optimizer.
+    The record's lists are plain arrays: synonyms_raw (string synonyms, unstripped),
+    links (parent link URLs) and mesh_raw (raw MeSH ids).  obo_id and raw_label are as
+    found.  Unused columns are pruned by the optimizer.
     """
-    t = normalized(records).where(F.col("reason").isNull())
     term = F.col("term")
-    return t.select("crawl_id", "ontology", "page", "pos", "term", "term_id",
-                    F.col("iri_s").alias("iri"), F.col("label_s").alias("label"),
-                    _description(term).alias("description"),
-                    raw_synonyms(term).alias("synonyms_raw"),
-                    link_urls(term).alias("links"),
-                    raw_mesh_ids(term).alias("mesh_raw"))
+    return normalized(records).select(
+        "crawl_id", "ontology", "page", "pos", "term", "reason", "term_id", "obo_id", F.col("label").alias("raw_label"),
+        F.col("iri_s").alias("iri"), F.col("label_s").alias("label"), _description(term).alias("description"),
+        raw_synonyms(term).alias("synonyms_raw"), link_urls(term).alias("links"), raw_mesh_ids(term).alias("mesh_raw"))
+
+
+def valid_of(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).drop("reason", "obo_id", "raw_label")
+
+
+def rejected_of(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select(
+        "crawl_id", "ontology", "page", "pos", "obo_id", F.col("raw_label").alias("label"), "reason")
+
+
+def valid_terms(records: DataFrame) -> DataFrame:
+    """Records with a term id, an IRI and a label, normalized."""
+    return valid_of(judged_terms(records))
 
 
 def rejected_terms(records: DataFrame) -> DataFrame:
     """Records that fail validation, with the first failing check as reason."""
-    t = normalized(records).where(F.col("reason").isNotNull())
-    return t.select("crawl_id", "ontology", "page", "pos", "obo_id", "label", "reason")
+    return rejected_of(judged_terms(records))
 
 
 def raw_synonyms(term):
@@ -90,14 +99,6 @@ def latest_term_records(fingerprinted: DataFrame) -> DataFrame:
                  F.min(feed_position()).alias("first")))
 
 
-def merge_latest(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two latest_term_records results (e.g. of two batches of one feed)."""
-    pos = F.struct("r.crawl_id", "r.page", "r.pos")
-    return (a.unionByName(b).groupBy("term_id")
-            .agg(F.max_by("r", pos).alias("r"), F.sum("n_records").alias("n_records"),
-                 F.min("first").alias("first")))
-
-
 def latest_term_columns(latest: DataFrame) -> DataFrame:
     return latest.select("term_id", "r.iri", "r.label", "r.description", "r.content_hash",
                          "r.crawl_id", "r.page", "r.pos", "n_records")
@@ -142,11 +143,6 @@ def link_state(valid: DataFrame) -> DataFrame:
     return linked.groupBy("iri").agg(last.alias("r")).select("iri", "r.term_id", "r.url", "r.at")
 
 
-def merge_link_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("term_id", "url", "at"), F.col("at"))
-    return a.unionByName(b).groupBy("iri").agg(last.alias("r")).select("iri", "r.term_id", "r.url", "r.at")
-
-
 def parent_link_urls(valid: DataFrame) -> DataFrame:
     """Per child iri, the first link of its last record (in feed order) that has links."""
     return link_state(valid).select("iri", "term_id", "url")
@@ -205,11 +201,6 @@ def xref_state(valid: DataFrame) -> DataFrame:
     return lists.groupBy("term_id").agg(last.alias("r")).select("term_id", "r.ids", "r.at")
 
 
-def merge_xref_states(a: DataFrame, b: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("ids", "at"), F.col("at"))
-    return a.unionByName(b).groupBy("term_id").agg(last.alias("r")).select("term_id", "r.ids", "r.at")
-
-
 def xrefs_from_state(state: DataFrame) -> DataFrame:
     """Distinct stripped, non-empty MeSH ids per term, with the constant database."""
     return (state.select("term_id", F.explode(F.transform("ids", strip)).alias("mesh_id"))

@@ -122,7 +122,7 @@ def shared_synonyms(terms, synonyms) -> DataFrame:
             .select("synonym", "n_terms", "term_ids"))
 
 
-def approx_distinct_synonyms(terms, synonyms, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_synonyms(terms, synonyms, rsd: float = 0.01) -> DataFrame:
     """Per term-id prefix: estimated distinct synonym strings (HyperLogLog++) and exact rows."""
     t = terms.select(F.col("id").alias("term_pk"),
                      F.split_part(F.col("term_id"), F.lit(":"), F.lit(1)).alias("prefix"))

@@ -133,7 +133,8 @@ def link_shape_audit(spark, tables_dir) -> DataFrame:
 
 def fetch_outcomes(spark, tables_dir) -> DataFrame:
     """Parent lookups by the status of each URL's latest response."""
-    latest = R.latest_responses(_t(spark, tables_dir).parent_responses)
+    responses = _t(spark, tables_dir).parent_responses
+    latest = responses.groupBy("url").agg(F.max_by("status", "fetched_at").alias("status"))
     agg = latest.agg(F.count(F.lit(1)).alias("urls"),
                      F.count_if(F.col("status") == 200).alias("succeeded"),
                      F.count_if(F.col("status") == 404).alias("not_found"),

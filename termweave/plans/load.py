@@ -25,7 +25,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -270,12 +272,6 @@ class FeedState:
         return FeedState(R.latest_term_records(active), R.feed_synonyms(active),
                          R.link_state(active), R.xref_state(active))
 
-    def merge(self, other: "FeedState") -> "FeedState":
-        return FeedState(R.merge_latest(self.latest, other.latest),
-                         self.synonyms.unionByName(other.synonyms).distinct(),
-                         R.merge_link_states(self.links, other.links),
-                         R.merge_xref_states(self.xref_lists, other.xref_lists))
-
     def staged(self) -> "FeedState":
         return FeedState(*[stage(df) for df in (self.latest, self.synonyms, self.links, self.xref_lists)])
 
@@ -317,20 +313,6 @@ def build_store(state: FeedState, responses: DataFrame, store: Store, run_ts,
                  violations)
 
 
-def counts_from(n_fetched: int, n_invalid: int, n_unchanged: int, latest: DataFrame,
-                stored_terms: DataFrame) -> dict:
-    """Run counters from record totals and the merged latest records."""
-    ids = stored_terms.select("term_id").distinct().withColumn("_s", F.lit(True))
-    per = latest.select("term_id", "n_records").join(ids, "term_id", "left")
-    row = per.agg(F.count_if(F.col("_s").isNull()).alias("ins"),
-                  F.count_if(F.col("_s").isNotNull()).alias("upd"),
-                  F.coalesce(F.sum(F.col("n_records") - 1), F.lit(0)).alias("sup")).first()
-    return {"terms_fetched": int(n_fetched), "terms_invalid": int(n_invalid),
-            "terms_unchanged": int(n_unchanged), "terms_inserted": int(row["ins"]),
-            "terms_updated": int(row["upd"]), "superseded": int(row["sup"]),
-            "terms_skipped": int(n_invalid) + int(n_unchanged)}
-
-
 def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str = "full",
               run_ts=DEFAULT_RUN_TS, limit: int = 0, staged: bool = True) -> LoadPlan:
     """Define every frame of a load.  ``limit`` applies only in test mode."""
@@ -343,17 +325,15 @@ def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str =
         tbl = feed.page_table(pages)
     records = feed.term_records(pages)
     records = limit_records(records, tbl, limit)
-    valid = R.valid_terms(records).drop("term")
-    rejected = R.rejected_terms(records)
-    fp = R.with_fingerprint(valid)
+    judged = R.with_fingerprint(R.judged_terms(records).drop("term"))
     if staged:
-        fp = stage(fp)
-        rejected = stage(rejected)
+        judged = stage(judged)
+    fp, rejected = R.valid_of(judged), R.rejected_of(judged)
     classified = C.classify(fp, store.terms)
     active = classified.where(F.col("status") != "unchanged") if mode == "incremental" else classified
     state = FeedState.of(active)
     built = build_store(state, responses, store, run_ts, staged)
-    n_fetched = records.select("crawl_id").agg(F.count(F.lit(1)).alias("terms_fetched"))
+    n_fetched = judged.select("crawl_id").agg(F.count(F.lit(1)).alias("terms_fetched"))
     n_invalid = rejected.agg(F.count(F.lit(1)).alias("terms_invalid"))
     counts = C.load_counts(n_fetched, n_invalid, classified,
                            "incremental" if mode == "incremental" else "full")
@@ -440,14 +420,14 @@ LEDGER_COUNTERS = ("terms_fetched", "terms_inserted", "terms_updated", "terms_sk
 
 
 def publish(spark: SparkSession, built: Built, counts: dict, ledger: Ledger, execution_id: int,
-            mode: str, started, out_root: str, run: str, input_terms: DataFrame,
-            quarantine: str) -> LoadResult:
+            mode: str, started, clock: Callable[[], dt.datetime], out_root: str, run: str,
+            input_terms: DataFrame, quarantine: str) -> LoadResult:
     """Gate, write one new version of all four tables and close the run."""
     ledger_counts = {k: counts[k] for k in LEDGER_COUNTERS}
     broken = [r.asDict() for r in built.violations.where(F.col("n") > 0).collect()]
     if broken:
         msg = "; ".join(f"{b['table_name']}.{b['rule']}={b['n']}" for b in broken)
-        ledger.close_run(execution_id, mode, started, started, "failed", ledger_counts,
+        ledger.close_run(execution_id, mode, started, clock(), "failed", ledger_counts,
                          "integrity: " + msg)
         return LoadResult(execution_id, "failed", None, input_terms, counts, broken, quarantine)
     version = os.path.join(out_root, "versions", run)
@@ -457,36 +437,41 @@ def publish(spark: SparkSession, built: Built, counts: dict, ledger: Ledger, exe
               "xrefs": built.xrefs.sortWithinPartitions("term_pk")}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(os.path.join(version, name))
-    ledger.close_run(execution_id, mode, started, started, "success", ledger_counts)
+    ledger.close_run(execution_id, mode, started, clock(), "success", ledger_counts)
     return LoadResult(execution_id, "success", version, Store.read(spark, version).terms, counts, [],
                       quarantine)
 
 
-def run_load(spark: SparkSession, pages: DataFrame, responses: DataFrame, store: Store,
+def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], responses: DataFrame, store: Store,
              out_root: str, mode: str = "full", run_ts=DEFAULT_RUN_TS, limit: int = 100,
              history: DataFrame | None = None) -> LoadResult:
     """Run one load and publish it under ``out_root`` when it passes the gate.
 
     Writes ``out_root/versions/<run>/{terms,synonyms,relationships,xrefs}``,
     the quarantine ``out_root/rejected/<run>`` and ledger events in
-    ``out_root/ledger``.  Returns the published terms, or the input terms when
+    ``out_root/ledger``.  ``pages`` may be a function that lands them first.  The run
+    starts at ``run_ts`` and is closed as much later as it took.  Returns the published terms, or the input terms when
     the run failed.
     """
     ledger = Ledger(spark, os.path.join(out_root, "ledger"), history)
-    started = _as_datetime(run_ts)
+    started, began = _as_datetime(run_ts), time.monotonic()
+
+    def clock() -> dt.datetime:
+        return started + dt.timedelta(seconds=time.monotonic() - began)
+
     execution_id = ledger.open_run(mode, started)
     run = f"run-{execution_id}-{uuid.uuid4().hex[:8]}"
     quarantine = os.path.join(out_root, "rejected", run)
     try:
-        plan = plan_load(pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
+        plan = plan_load(pages() if callable(pages) else pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
         plan.rejected.write.mode("errorifexists").parquet(quarantine)
         counts = plan.counts.first().asDict()
         built = Built(plan.terms, plan.candidates, plan.resolved, plan.new_synonyms, plan.new_edges,
                       plan.new_xrefs, plan.synonyms, plan.relationships, plan.xrefs, plan.violations)
-        return publish(spark, built, counts, ledger, execution_id, mode, started, out_root, run,
+        return publish(spark, built, counts, ledger, execution_id, mode, started, clock, out_root, run,
                        store.terms, quarantine)
-    except Exception as exc:
-        ledger.close_run(execution_id, mode, started, started, "failed", {}, str(exc)[:2000])
+    except BaseException as exc:  # an interrupted run is closed too
+        ledger.close_run(execution_id, mode, started, clock(), "failed", {}, str(exc) or type(exc).__name__)
         raise
 
 

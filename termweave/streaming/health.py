@@ -1,4 +1,4 @@
-"""Hourly fetch health per ontology, maintained as pages land."""
+"""Hourly fetch health per ontology, from pages as they land."""
 
 import os
 
@@ -6,44 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave import schemas
-from termweave.functions.time import instant_to_ntz, ntz_to_instant
 from termweave.sources.tables import stream_table
 from termweave.streaming import state
 
+ATTEMPT = ["ontology", "crawl_id", "page", "fetched_at", "status"]
 
-def fetch_health_stream(spark: SparkSession, source: str, out_root: str,
-                        lateness: str | None = "1 day", max_files_per_trigger: int = 1) -> DataFrame:
+
+def fetch_health_stream(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Attempts, failures, throttles and good pages per ontology and hour.
 
-    An attempt is a distinct (crawl_id, page, fetched_at); copies count once
-    because each window keeps the set of its attempts.  With ``lateness`` set,
-    a window's state is dropped once the newest landing time is that far past
-    its end (rows landing later than that are not counted); ``None`` keeps every
-    window's state.
+    An attempt is a distinct (crawl_id, page, fetched_at).  Each micro-batch writes its
+    own attempts, without bodies; copies are removed and hours counted over all of them,
+    so late and repeated files count rightly.
     """
-    pages = (stream_table(spark, source, schemas.TERM_PAGES, max_files_per_trigger)
-             .select("crawl_id", "ontology", "page", "status", "fetched_at",
-                     ntz_to_instant(F.col("fetched_at")).alias("landed")))
-    if lateness:
-        pages = pages.withWatermark("landed", lateness)
-    attempt = F.struct("crawl_id", "page", "fetched_at")
-    agg = (pages.groupBy("ontology", F.window("landed", "1 hour").alias("w"))
-           .agg(F.collect_set(attempt).alias("attempts"),
-                F.collect_set(F.when(F.col("status") != 200, attempt)).alias("failed"),
-                F.collect_set(F.when(F.col("status") == 429, attempt)).alias("throttled"),
-                F.collect_set(F.when(F.col("status") == 200, F.struct("crawl_id", "page"))).alias("ok")))
-    out = agg.select("ontology", instant_to_ntz(F.col("w.start")).alias("window_start"),
-                     F.size("attempts").cast("bigint").alias("attempts"),
-                     F.size("failed").cast("bigint").alias("failed"),
-                     F.size("throttled").cast("bigint").alias("throttled"),
-                     F.size("ok").cast("bigint").alias("pages_ok"))
-    result = os.path.join(out_root, "health")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(spark, result, batch_id, batch, ["ontology", "window_start"])
-
-    q = (out.writeStream.outputMode("update")
-         .option("checkpointLocation", os.path.join(out_root, "checkpoint"))
-         .foreachBatch(merge).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return state.read_latest(spark, result, out.schema)
+    folder = os.path.join(out_root, "attempts")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        state.write_version(batch.distinct(), folder, batch_id)
+
+    query = (stream_table(spark, source, schemas.TERM_PAGES, max_files_per_trigger).select(*ATTEMPT)
+             .writeStream.option("checkpointLocation", os.path.join(out_root, "checkpoint"))
+             .foreachBatch(land).trigger(availableNow=True).start())
+    query.awaitTermination()
+    attempts = state.read_all(spark, folder, "ontology string, crawl_id bigint, page int, fetched_at timestamp_ntz, status int")
+    once = attempts.dropDuplicates(["ontology", "crawl_id", "page", "fetched_at"])
+    good = F.when(F.col("status") == 200, F.struct("crawl_id", "page"))
+    return once.groupBy("ontology", F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") != 200).alias("failed"),
+        F.count_if(F.col("status") == 429).alias("throttled"), F.count_distinct(good).alias("pages_ok"))

@@ -1,125 +1,40 @@
-"""Streaming load: merge landed pages into the term store as they arrive.
+"""Streaming load: land pages as they arrive, then merge and publish them as one run.
 
-Each micro-batch
-
-1. lands its page rows (its own version folder, so a replay rewrites the same
-   rows);
-2. recomputes the feed of the crawls it touched over every page landed so far:
-   a page is used once the pages before it in its crawl are in, and a late
-   retry is used when it lands;
-3. takes the records of feed pages not merged before, validates and
-   fingerprints them (in incremental mode drops unchanged ones against the
-   hashes stored at the start) and merges them into the feed state, where the
-   greatest feed position wins, so arrival order does not matter;
-4. adds its records to the run counters and its rejects to the quarantine.
-
-When the stream is drained, the store is built from the final feed state by the
-same code as the batch load: edges are resolved only then, since a parent may
-arrive after its child.  The checkpoint records which files were processed, so
-a stopped stream resumes; every write of batch ``n`` is a version ``n`` derived
-from versions before ``n``, so a replayed batch changes nothing.
+Each micro-batch writes only its own pages.  Which attempt of a page counts, and
+where a crawl ends, is decided once, over all pages landed, so the result does not
+depend on the order in which files arrive, and the work grows with the pages.  A
+replayed batch writes the same rows again; a restart goes on after the last batch.
 """
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from termweave import schemas
-from termweave.operators import changes as C
-from termweave.operators import feed
-from termweave.operators import records as R
 from termweave.plans import load
 from termweave.sources.tables import stream_table
 from termweave.streaming import state
 
-COUNTS = T.StructType([T.StructField(c, T.LongType()) for c in
-                       ("terms_fetched", "terms_invalid", "terms_unchanged")])
-DONE = T.StructType([T.StructField("crawl_id", T.LongType()), T.StructField("page", T.IntegerType())])
-PARTS = ("latest", "synonyms", "links", "xref_lists")
-
-
-def _empty_state(spark: SparkSession, like: load.FeedState) -> load.FeedState:
-    return load.FeedState(*[spark.createDataFrame([], getattr(like, p).schema) for p in PARTS])
-
 
 def ingest_stream(spark: SparkSession, pages_source: str, responses: DataFrame, store: load.Store,
                   out_root: str, mode: str = "full", run_ts=load.DEFAULT_RUN_TS,
                   history: DataFrame | None = None, max_files_per_trigger: int = 1) -> load.LoadResult:
+    """Load every page that has arrived, with those of earlier starts under ``out_root``."""
     if mode not in ("full", "incremental"):
         raise ValueError(f"unknown mode {mode!r}")
-    ledger = load.Ledger(spark, os.path.join(out_root, "ledger"), history)
-    started = load._as_datetime(run_ts)
-    execution_id = ledger.open_run(mode, started)
-    run = f"run-{execution_id}-{uuid.uuid4().hex[:8]}"
-    work = os.path.join(out_root, "stream")
-    landed = os.path.join(work, "landed")
-    done_dir = os.path.join(work, "done_pages")
-    counts_dir = os.path.join(work, "counts")
-    quarantine = os.path.join(out_root, "rejected", run)
-    part_dirs = {p: os.path.join(work, "state", p) for p in PARTS}
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state.write_version(batch, landed, batch_id)
-        touched = batch.select("crawl_id").distinct()
-        pages = state.read_upto(spark, landed, batch_id, schemas.TERM_PAGES)
-        pages = pages.join(F.broadcast(touched), "crawl_id", "left_semi") if _small(touched) \
-            else pages.join(touched, "crawl_id", "left_semi")
-        done = state.read_before(spark, done_dir, batch_id, DONE)
-        recs = feed.term_records(pages).join(done, ["crawl_id", "page"], "left_anti")
-        recs = load.stage(recs)
-        valid = R.valid_terms(recs).drop("term")
-        rejected = R.rejected_terms(recs)
-        rejected.select("crawl_id", "page", "pos", "obo_id", "label", "reason").write.mode("overwrite") \
-            .parquet(state.version_path(quarantine, batch_id))
-        classified = C.classify(R.with_fingerprint(valid), store.terms)
-        active = classified.where(F.col("status") != "unchanged") if mode == "incremental" else classified
-        new_state = load.FeedState.of(active)
-        prev = load.FeedState(*[state.read_before(spark, part_dirs[p], batch_id, getattr(new_state, p).schema)
-                                for p in PARTS])
-        merged = prev.merge(new_state)
-        for p in PARTS:
-            state.write_version(getattr(merged, p), part_dirs[p], batch_id)
-        n_unchanged = F.count_if(F.col("status") == "unchanged") if mode == "incremental" else F.lit(0)
-        add = (recs.agg(F.count(F.lit(1)).alias("f"))
-               .crossJoin(rejected.agg(F.count(F.lit(1)).alias("i")))
-               .crossJoin(classified.agg(n_unchanged.cast("bigint").alias("u"))))
-        prev_counts = state.read_before(spark, counts_dir, batch_id, COUNTS)
-        totals = (prev_counts.unionByName(add.select(F.col("f").alias("terms_fetched"),
-                                                      F.col("i").alias("terms_invalid"),
-                                                      F.col("u").alias("terms_unchanged")))
-                  .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS.fieldNames()]))
-        state.write_version(totals, counts_dir, batch_id)
-        state.write_version(done.unionByName(recs.select("crawl_id", "page").distinct()), done_dir, batch_id)
-
-    try:
-        source = stream_table(spark, pages_source, schemas.TERM_PAGES, max_files_per_trigger)
-        q = (source.writeStream.foreachBatch(process)
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        final = _read_state(spark, part_dirs)
-        totals = state.read_latest(spark, counts_dir, COUNTS).first()
-        t = totals.asDict() if totals else {c: 0 for c in COUNTS.fieldNames()}
-        built = load.build_store(final, responses, store, run_ts)
-        counts = load.counts_from(t["terms_fetched"] or 0, t["terms_invalid"] or 0,
-                                  t["terms_unchanged"] or 0, final.latest, store.terms)
-        return load.publish(spark, built, counts, ledger, execution_id, mode, started, out_root, run,
-                            store.terms, quarantine)
-    except Exception as exc:
-        ledger.close_run(execution_id, mode, started, started, "failed", {}, str(exc)[:2000])
-        raise
-
+    landed = os.path.join(out_root, "stream", "landed")
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.limit(limit + 1).count() <= limit
+    def land(batch: DataFrame, batch_id: int) -> None:
+        body = F.when(F.col("status") == 200, F.col("body"))
+        state.write_version(batch.withColumn("body", body), landed, batch_id)
 
+    def arrived() -> DataFrame:
+        query = (stream_table(spark, pages_source, schemas.TERM_PAGES, max_files_per_trigger)
+                 .writeStream.foreachBatch(land)
+                 .option("checkpointLocation", os.path.join(out_root, "stream", "checkpoint"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return state.read_all(spark, landed, schemas.TERM_PAGES)
 
-def _read_state(spark: SparkSession, part_dirs: dict) -> load.FeedState:
-    probe = load.FeedState.of(R.with_fingerprint(R.valid_terms(
-        spark.createDataFrame([], "crawl_id bigint, ontology string, page int, pos int, term variant, "
-                                  "obo_id string, iri string, label string")).drop("term")).withColumn(
-        "status", F.lit("new")))
-    return load.FeedState(*[state.read_latest(spark, part_dirs[p], getattr(probe, p).schema) for p in PARTS])
+    return load.run_load(spark, arrived, responses, store, out_root, mode, run_ts, history=history)

@@ -63,10 +63,7 @@ def upsert(spark: SparkSession, folder: str, batch_id: int, updates: DataFrame,
     write_version(merged, folder, batch_id)
 
 
-def read_upto(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
-    """The union of the versions written by batches up to ``batch_id`` (for
-    folders where each version holds only its own batch's rows)."""
-    paths = [version_path(folder, v) for v in versions(spark, folder) if v <= batch_id]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+def read_all(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All versions together (for folders where each holds only its own batch's rows)."""
+    paths = [version_path(folder, v) for v in versions(spark, folder)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

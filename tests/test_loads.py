@@ -142,3 +142,16 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, tables, first_load, t
     for part, key in (("synonyms", ["term_pk", "synonym"]), ("relationships", ["child_id", "parent_id"]),
                       ("xrefs", ["term_pk", "mesh_id"])):
         assert rows(getattr(streamed, part), key) == rows(getattr(published, part), key)
+
+
+def test_run_closes_later_and_keeps_the_whole_error(spark, tables, tmp_path):
+    root = str(tmp_path)
+
+    def broken():
+        raise KeyboardInterrupt("x" * 5000)
+
+    with pytest.raises(KeyboardInterrupt):
+        load.run_load(spark, broken, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
+    closing = [e for e in spark.read.parquet(os.path.join(root, "ledger")).collect() if e["status"] == "failed"]
+    assert len(closing) == 1 and closing[0]["error_message"] == "x" * 5000
+    assert closing[0]["completed_at"] > closing[0]["started_at"]

@@ -36,7 +36,8 @@ def test_run_status_in_any_order(spark, tmp_path):
 
 def test_fetch_health_equals_batch(spark, tmp_path):
     src = os.path.join(str(tmp_path), "pages")
-    _land_in_pieces("term_pages", src, "fetched_at")
+    # The newest pages land first.
+    _land_in_pieces("term_pages", src, "fetched_at", reverse=True)
     root = os.path.join(str(tmp_path), "out")
     got = {tuple(r) for r in fetch_health_stream(spark, src, root).collect()}
     # A second start from the same checkpoint finds nothing new and counts nothing twice.
