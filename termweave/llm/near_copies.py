@@ -4,10 +4,11 @@ A size-aware heavy-light join.  Documents with equal sets form one class, so cop
 are joined once.  Small sets meet in hashes of their subsets: two linked sets share
 one of a size that their own sizes fix.  Large sets meet in inverted lists of the
 rarest shingles of each set: linked sets share one of those.  The size that parts
-small from large is where the measured cost of the two is least.
+small from large is where the measured cost of the two is least.  A set with more
+than a fifth of its shingles to itself can have no link and is listed nowhere.
 
-Within a list not all pairs are compared.  Everyone is first compared with one
-member; links found join classes into groups, and only pairs that still lie in
+Within a list not all pairs are compared.  Everyone is first compared with the
+member that has the fewest shingles to itself, which is likely the original; links found join classes into groups, and only pairs that still lie in
 different groups are compared after that.  No link between groups is lost.
 """
 
@@ -17,6 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,7 +32,8 @@ SHINGLE_WORDS = 5
 LARGEST_SMALL = 24
 #: Slots of the table of frequent shingles, whatever the size of the corpus.
 SLOTS = 1 << 18
-KEY_BYTES = 6
+#: Bytes sent of a shingle's hash to learn whether others have it; equal ones only propose.
+PROPOSAL_BYTES = 5
 
 
 def overlap_needed(n: int) -> int:
@@ -100,13 +103,17 @@ def _list_keys(shingles: np.ndarray, weights: np.ndarray, boundary: int) -> tupl
     return np.concatenate(keys), np.concatenate(marks)
 
 
-def _shared_lists(text: DataFrame, weights: np.ndarray, boundary: int) -> DataFrame:
-    """Lists of two or more classes: ``key``, ``class``, ``n`` and ``open``."""
-    spark = text.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(weights)
+def _known_elsewhere(text: DataFrame) -> DataFrame:
+    """``class`` and ``common``: how many shingles of its set other classes have too (or more, for copied documents).
+
+    Shingles that several classes of a chunk share are counted on the spot.  Their
+    bucket gets one copy, of class 0, so a shingle that is everywhere costs it one entry
+    per chunk.
+    """
+    buckets = 4 * int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("hashes", "marks", "ids", "tags", "counts"))])
-    schema = pa.schema([("key", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("open", pa.bool_())])
+    answer = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("sums", pa.binary())])
+    result = pa.schema([("class", pa.int64()), ("common", pa.int64())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -114,29 +121,53 @@ def _shared_lists(text: DataFrame, weights: np.ndarray, boundary: int) -> DataFr
                 once = {c: s for c, s in zip(classes, sets) if len(s) >= SHINGLE_WORDS - 1}
                 if not once:
                     continue
-                listed = [_list_keys(s, shared.value, boundary) for s in once.values()]
-                owner = np.repeat(np.arange(len(listed)), [len(k) for k, _ in listed])
-                yield from deal_to_buckets(np.concatenate([k for k, _ in listed]), np.concatenate([m for _, m in listed]),
-                                           owner, np.array(list(once), np.int64),
-                                           np.array([len(s) for s in once.values()], np.int32), buckets, KEY_BYTES)
+                ids, sizes = np.array([0, *once], np.int64), [len(s) for s in once.values()]
+                shingles, owner = np.concatenate(list(once.values())), np.repeat(np.arange(1, len(ids)), sizes)
+                order = np.argsort(shingles, kind="stable")
+                starts = np.flatnonzero(np.diff(shingles[order], prepend=~shingles[order[:1]]) != 0)
+                times = np.diff(starts, append=len(order))
+                shared = np.bincount(owner[order[np.repeat(times > 1, times)]], minlength=len(ids)).astype(np.int32)
+                yield int(ids[1] % buckets), b"", b"", ids.tobytes(), shared.tobytes(), b""
+                owner[order[starts[times > 1]]] = 0
+                sent = order[starts]
+                sent = sent[np.argsort(owner[sent], kind="stable")]
+                yield from deal_to_buckets(shingles[sent], np.zeros(len(sent), bool), owner[sent], ids,
+                                           np.zeros(len(ids), np.int32), buckets, PROPOSAL_BYTES)
         return to_batches(rows(), packed)
 
-    def match(table: pa.Table) -> pa.Table:
-        keys, marks, classes, sizes = unpack_bucket(table, KEY_BYTES)
-        order = np.lexsort((classes, keys))
-        keys, marks, classes, sizes = keys[order], marks[order], classes[order], sizes[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (classes[1:] != classes[:-1])
-        keys, marks, classes, sizes = keys[new], marks[new], classes[new], sizes[new]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
-        lengths = np.diff(starts, append=len(keys))
-        joined = np.repeat((lengths > 1) & np.logical_or.reduceat(marks, starts), lengths)
-        bucket = np.int64(table.column("bucket")[0].as_py())
-        return pa.table([pa.array(keys[joined].view(np.int64) ^ (bucket << np.int64(48))), pa.array(classes[joined]),
-                         pa.array(sizes[joined]), pa.array(marks[joined])], schema=schema)
+    def count(table: pa.Table) -> pa.Table:
+        ready = pc.equal(pc.binary_length(table.column("hashes")), 0)
+        classes, sums = sum_packed([], [])
+        sent = table.filter(pc.invert(ready))
+        if sent.num_rows:
+            shingles, _, classes, _ = unpack_bucket(sent, PROPOSAL_BYTES)
+            order = np.lexsort((classes, shingles))
+            shingles, classes = shingles[order], classes[order]
+            new = (np.diff(shingles, prepend=~shingles[:1]) != 0) | (np.diff(classes, prepend=~classes[:1]) != 0)
+            shingles, classes = shingles[new], classes[new]
+            starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]) != 0)
+            lengths = np.diff(starts, append=len(shingles))
+            classes, sums = np.unique(classes[np.repeat(lengths > 1, lengths)], return_counts=True)
+        done = table.filter(ready)
+        classes, sums = sum_packed([classes.tobytes(), *done.column("ids").to_pylist()],
+                                   [sums.astype(np.int32).tobytes(), *done.column("tags").to_pylist()])
+        part = (classes.view(np.uint64) >> np.uint64(32)).astype(np.int64) % buckets
+        return pa.Table.from_batches(to_batches(((int(p), classes[part == p].tobytes(), sums[part == p].tobytes())
+                                                 for p in np.unique(part)), answer), answer)
+
+    def total(table: pa.Table) -> pa.Table:
+        classes, sums = sum_packed(table.column("ids").to_pylist(), table.column("sums").to_pylist())
+        return pa.table([pa.array(classes), pa.array(sums.astype(np.int64))], schema=result)
 
     return (text.mapInArrow(send, "bucket int, hashes binary, marks binary, ids binary, tags binary, counts binary")
-            .groupBy("bucket").applyInArrow(match, "key long, class long, n int, open boolean"))
+            .groupBy("bucket").applyInArrow(count, "part int, ids binary, sums binary")
+            .groupBy("part").applyInArrow(total, "class long, common long"))
+
+
+def sum_packed(ids: list[bytes], sums: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Total int32 amounts per id."""
+    joined, place = np.unique(np.frombuffer(b"".join(ids), np.int64), return_inverse=True)
+    return joined, np.bincount(place, np.frombuffer(b"".join(sums), np.int32), len(joined)).astype(np.int32)
 
 
 def _emit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +175,28 @@ def _emit_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return to_batches(((c, s.view(np.int64)) for _, sets, classes in _sets(batches) for c, s in zip(classes, sets)), schema)
 
 
+def _shared_lists(sets: DataFrame, weights: np.ndarray, boundary: int) -> DataFrame:
+    """Lists of two or more classes: ``key``, ``class``, ``n`` and ``open`` (to larger sets)."""
+    shared = sets.sparkSession.sparkContext.broadcast(weights)
+    schema = pa.schema([("key", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("open", pa.bool_())])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for c, shingles in zip(batch.column("class").to_pylist(), batch.column("shingles")):
+                    own = shingles.values.to_numpy().view(np.uint64)
+                    keys, marks = _list_keys(own, shared.value, boundary)
+                    yield from ((k, c, len(own), m) for k, m in zip(keys.view(np.int64).tolist(), marks.tolist()))
+        return to_batches(rows(), schema, 20_000)
+
+    entries = sets.select("class", "shingles").mapInArrow(listed, "key long, class long, n int, open boolean")
+    several = entries.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.bool_or("open").alias("any"), F.bit_xor(F.xxhash64("class", "open")).alias("who"))
+    # A shared passage gives many lists of the same members; one of them is enough.
+    return entries.join(several.where("size > 1 and any").groupBy("size", "who").agg(F.min("key").alias("key")), "key").select(
+        entries.columns)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose similarity is 0.8 or more."""
     left, right = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
@@ -159,17 +212,21 @@ def _ordered(a: str, b: str) -> list:
 def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``root`` of all classes that are linked."""
     links, groups, turn, left = None, None, 0, None
+    told = ("class", "n", "root", "own")
+    # The overlap cannot be more than what each set has in common with any other.
+    possible = "9 * least(n * (1 - own), _n * (1 - _own)) + 0.001 >= 4 * (n + _n)"
     while True:
         members = lists.withColumn("root", F.col("class"))
         if groups is not None:
             members = (lists.join(groups, F.col("class") == F.col("node"), "left")
                        .select(*lists.columns, F.coalesce("root", "class").alias("root")))
         undecided = members.groupBy("key").agg(
-            F.min_by(F.struct(F.col("class").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root")),
-                     F.when(F.col("open"), F.xxhash64("class", F.lit(turn)))).alias("first"),
+            F.min_by(F.struct(*(F.col(c).alias(f"_{c}") for c in told)),
+                     F.when(F.col("open"), F.struct(F.lit(0.0) if turn else F.col("own"), F.xxhash64("class", F.lit(turn))))
+                     ).alias("first"),
             F.count(F.lit(1)).alias("size")).where("size > 1")
-        against = (members.join(undecided, "key").select("*", "first.*").where("root <> hub_root")
-                   .where("5 * least(n, hub_n) >= 4 * greatest(n, hub_n)").select(*_ordered("class", "hub")).distinct())
+        against = (members.join(undecided, "key").select("*", "first.*").where("root <> _root").where(possible)
+                   .select(*_ordered("class", "_class")).distinct())
         several = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         still = members.join(several.select("key"), "key")
         if turn:
@@ -178,8 +235,8 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
             if not count:
                 return groups
             if count <= 20 * size or left is not None and count > 0.7 * left:
-                small = still.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in ("class", "n", "root")))
-                against = (still.join(small, "key").where("root <> _root and _n <= n and 5 * _n >= 4 * n")
+                small = still.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
+                against = (still.join(small, "key").where("root <> _root and _n <= n").where(possible)
                            .select(*_ordered("class", "_class")).distinct())
                 return connected_components(links.union(_similar(against, sets)))
             left = count
@@ -199,12 +256,15 @@ def _linked(docs: DataFrame) -> DataFrame:
     for slot, times in survey.where("slot is not null").groupBy("slot").agg(F.sum("times")).collect():
         weights[slot] = times
     each = survey.where("slot is null").select("doc_id", "_id", "_tag", "n_shingles", "class")
-    lists = _shared_lists(keyed.select("text"), weights, _boundary(survey.where("slot is null"))).checkpoint()
-    one_each = each.where("n_shingles > 0").groupBy("class").agg(F.min(F.struct("_id", "_tag")).alias("key"),
-                                                                 F.min("doc_id").alias("first_id"))
-    chosen = one_each.join(lists.select("class").distinct(), "class").select("key.*")
-    sets = (keyed.join(chosen, ["_id", "_tag"], "left_semi").select("text").mapInArrow(
+    one_each = each.where("n_shingles > 0").groupBy("class").agg(
+        F.min(F.struct("_id", "_tag")).alias("key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
+    linkable = (one_each.join(_known_elsewhere(keyed.select("text")), "class")
+                .where("n - common <= n - ceil(n * 4 / 5)")
+                .select("class", "key.*", (1 - F.col("common") / F.col("n")).alias("own")).checkpoint())
+    sets = (keyed.join(linkable.select("_id", "_tag"), ["_id", "_tag"], "left_semi").select("text").mapInArrow(
         _emit_sets, "class long, shingles array<long>").dropDuplicates(["class"]).checkpoint())
+    lists = (_shared_lists(sets, weights, _boundary(survey.where("slot is null")))
+             .join(linkable.select("class", "own"), "class").checkpoint())
     groups = _link_classes(lists, sets)
     rooted = one_each.join(groups, F.col("class") == F.col("node"), "left").select(
         "class", "first_id", F.coalesce("root", "class").alias("root"))
