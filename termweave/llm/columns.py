@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
-_BUCKETS = 14
+_BUCKETS = 12
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -44,13 +44,17 @@ def source_targets(docs: DataFrame) -> DataFrame:
             .select("source", "source_no", "source_size", "target", "blocks", "slots"))
 
 
-def place_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Documents with their size, their source's figures and their place in the source's stream."""
-    sized = docs.withColumn("size", count_words(F.col(text)))
-    sources = source_targets(sized).withColumnRenamed("source", "_source")
-    joined = sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+def measure(docs: DataFrame) -> DataFrame:
+    """Add ``size`` in words, and ``text_hash``, which settles the order of rows that share a doc_id."""
+    return docs.withColumns({"size": count_words(F.col("text")), "text_hash": F.xxhash64("text")})
+
+
+def place_documents(measured: DataFrame) -> DataFrame:
+    """Documents with their source's figures and their place in the source's stream."""
+    sources = source_targets(measured).withColumnRenamed("source", "_source")
+    joined = measured.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     return running_totals(joined, {"word": F.col("size"), "row": F.lit(1)},
-                          [F.col("doc_id"), F.col("size"), F.xxhash64(text)], within=["source_no"])
+                          [F.col("doc_id"), F.col("size"), F.col("text_hash")], within=["source_no"])
 
 
 def cut_pieces(placed: DataFrame) -> DataFrame:
@@ -84,7 +88,7 @@ def words_taken(docs: DataFrame, shards: int = 16) -> DataFrame:
     are never taken.  Repeated rows count as documents of their own.
     """
     keep = ["doc_id", "size", "source_size", "target", "source_no", "row_before"]
-    placed = place_documents(docs.select("doc_id", "source", "text")).drop("text")
+    placed = place_documents(measure(docs.select("doc_id", "source", "text")).drop("text"))
     pieces = cut_pieces(placed)
     times = draw_slots(pieces, shards).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
     taken = F.sum(F.col("piece_words") * F.coalesce("times", F.lit(0)))
@@ -99,8 +103,9 @@ def mix_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     all of it, the text is unchanged; else it is the taken words, joined by spaces.
     ``n_chars``, where present, is set to the new length.
     """
-    placed = place_documents(docs)
-    pieces = cut_pieces(placed.select("source_no", "row_before", "word_before", "size", "blocks", "slots"))
+    measured = measure(docs)
+    placed = place_documents(measured)
+    pieces = cut_pieces(place_documents(measured.select("doc_id", "source", "size", "text_hash")))
     spans = (pieces.join(draw_slots(pieces, shards), ["source_no", "block"])
              .groupBy("source_no", "row_before", "turn")
              .agg(F.sort_array(F.collect_list(F.struct("first_word", "piece_words"))).alias("_spans"),
