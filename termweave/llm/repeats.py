@@ -72,9 +72,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies of each other.
     """
     keyed = with_key(docs.select("doc_id", "text"))
-    text = keyed.select("_id", "_tag", "text")
-    hits = repeated_places(text, _probe_blocks, BLOCK_HASH_BYTES)
-    near = keyed.join(hits, ["_id", "_tag"]).select("_id", "_tag", "places", "text")
+    hits = repeated_places(keyed.select("_id", "_tag", "text"), _probe_blocks, BLOCK_HASH_BYTES)
+    # With doc_id this join moves the same columns as the last one, so Spark moves the texts once.
+    near = keyed.join(hits, ["_id", "_tag"]).select("_id", "_tag", "places", "doc_id", "text")
     repeats = repeated_places(near, _extend_hits, PASSAGE_HASH_BYTES)
     return keyed.join(repeats, ["_id", "_tag"], "left").select("doc_id", "text", "places").mapInArrow(
         _keep_rest, "doc_id long, n_words long, n_removed long, kept string")
