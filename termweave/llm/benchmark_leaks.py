@@ -116,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaked items per document: ``doc_id``, ``item_id``, ``share`` of the item's windows, ``reworded``; and the row's key.
 
     Only documents with at least LEAST_SHARE of an item's windows appear.  ``reworded``
-    tells that values behind placeholders differ.  Null texts and texts of fewer than
+    tells that values behind placeholders differ in the longest copied stretch.  Null texts and texts of fewer than
     WINDOW_WORDS words hold nothing and match nothing.  Repeated rows give repeated results;
     a repeated item counts as one if its text is the same.
     """
@@ -136,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     differs = F.exists("pairs", lambda p: p["item"] != p["doc"])
     held = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
     return (met.where(consistent).groupBy(*stretch)
-            .agg((held / F.col("item_windows")).alias("share"), F.bool_or(differs).alias("reworded"))
+            .agg((held / F.col("item_windows")).alias("share"), F.max_by(differs, F.size("places")).alias("reworded"))
             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share", "reworded", "_id", "_tag"))
 
 
