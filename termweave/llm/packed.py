@@ -18,7 +18,7 @@ CHUNK_WORDS = 1_500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = ("bucket int, known boolean, hashes binary, marks binary, ids binary, tags binary, counts binary, "
          "places binary")
-_HITS = "_id long, _tag int, places binary"
+_HITS = "part int, ids binary, tags binary, places binary"
 
 
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -140,13 +140,15 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 256) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*kept), schema)], schema=schema)
 
 
-def _found(table: pa.Table, hash_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """Places of a bucket whose hash occurs twice or more and is marked somewhere."""
+def _found(table: pa.Table, hash_bytes: int, parts: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Places of a bucket whose hash occurs twice or more and is marked somewhere, packed for parts of the documents."""
     rows = [dict(zip(table.column_names, r)) for r in zip(*(c.to_pylist() for c in table.columns))]
-    unpack = lambda r: (np.frombuffer(r["ids"], np.int64), np.frombuffer(r["tags"], np.int32),
-                        _values(r["counts"], 4, np.uint32), _values(r["places"], 4, np.int32))
+    rows.sort(key=lambda r: r["known"])
     sought = [r for r in rows if not r["known"]]
-    hit = np.zeros(0, bool)
+    places = np.concatenate([_values(r["places"], 4, np.int32) for r in rows])
+    ids, tags = (np.concatenate([np.repeat(np.frombuffer(r[c], kind), _values(r["counts"], 4, np.uint32)) for r in rows])
+                 for c, kind in (("ids", np.int64), ("tags", np.int32)))
+    hit = np.ones(len(places), bool)
     if sought:
         hashes = np.concatenate([_values(r["hashes"], hash_bytes, np.uint64) for r in sought])
         marks = np.concatenate([np.unpackbits(np.frombuffer(r["marks"], np.uint8), count=len(r["hashes"]) // hash_bytes)
@@ -154,21 +156,24 @@ def _found(table: pa.Table, hash_bytes: int) -> Iterator[tuple[int, int, bytes]]
         order = np.argsort(hashes)
         starts = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
         lengths = np.diff(starts, append=len(order))
-        good = (lengths > 1) & np.logical_or.reduceat(marks[order], starts)
-        hit = np.zeros(len(order), bool)
-        hit[order[np.repeat(good, lengths)]] = True
-    at = 0
-    for r in rows:
-        ids, tags, counts, places = unpack(r)
-        chosen = places >= 0
-        if not r["known"]:
-            chosen &= hit[at:at + len(places)]
-            at += len(places)
-        owner = np.repeat(np.arange(len(ids)), counts)[chosen]
-        places = places[chosen]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        for s, e in zip(starts, [*starts[1:], len(owner)]):
-            yield int(ids[owner[s]]), int(tags[owner[s]]), places[s:e].tobytes()
+        hit[order] = np.repeat((lengths > 1) & np.logical_or.reduceat(marks[order], starts), lengths)
+    hit &= places >= 0
+    ids, tags, places = ids[hit], tags[hit], places[hit]
+    part = (ids.view(np.uint64) * _MULTIPLIER >> np.uint64(33)).astype(np.int64) % parts
+    for p in np.unique(part):
+        own = part == p
+        yield int(p), ids[own].tobytes(), tags[own].tobytes(), places[own].tobytes()
+
+
+def _per_document(table: pa.Table) -> Iterator[tuple[int, int, list[bytes]]]:
+    """All places of each document of a part."""
+    ids, tags, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                         for c, kind in (("ids", np.int64), ("tags", np.int32), ("places", np.int32)))
+    order = np.lexsort((tags, ids))
+    ids, tags, places = ids[order], tags[order], places[order]
+    starts = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(tags, prepend=~tags[:1]) != 0))
+    for s, e in zip(starts, [*starts[1:], len(ids)]):
+        yield int(ids[s]), int(tags[s]), [places[s:e].tobytes()]
 
 
 def repeated_places(docs: DataFrame, windows: Callable[[Iterator[pa.RecordBatch], int], Iterator[tuple]],
@@ -181,16 +186,20 @@ def repeated_places(docs: DataFrame, windows: Callable[[Iterator[pa.RecordBatch]
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *(
         (c, pa.binary()) for c in ("hashes", "marks", "ids", "tags", "counts", "places"))])
-    hit_schema = pa.schema([("_id", pa.int64()), ("_tag", pa.int32()), ("places", pa.binary())])
+    hit_schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("ids", "tags", "places"))])
+    doc_schema = pa.schema([("_id", pa.int64()), ("_tag", pa.int32()), ("places", pa.list_(pa.binary()))])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches(windows(batches, buckets), row_schema)
 
     def search(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(to_batches(_found(table, hash_bytes), hit_schema, 10_000), hit_schema)
+        return pa.Table.from_batches(to_batches(_found(table, hash_bytes, buckets), hit_schema), hit_schema)
+
+    def gather(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(to_batches(_per_document(table), doc_schema, 5000), doc_schema)
 
     return (docs.mapInArrow(send, _ROWS).groupBy("bucket").applyInArrow(search, _HITS)
-            .groupBy("_id", "_tag").agg(F.collect_list("places").alias("places")))
+            .groupBy("part").applyInArrow(gather, "_id long, _tag int, places array<binary>"))
 
 
 def deal_to_buckets(hashes: np.ndarray, marks: np.ndarray, owner: np.ndarray, ids: np.ndarray, tags: np.ndarray,
