@@ -162,13 +162,13 @@ def _found(table: pa.Table, hash_bytes: int, parts: int) -> Iterator[tuple[int,
     part = (ids.view(np.uint64) * _MULTIPLIER >> np.uint64(33)).astype(np.int64) % parts
     for p in np.unique(part):
         own = part == p
-        yield int(p), ids[own].tobytes(), tags[own].tobytes(), places[own].tobytes()
+        yield int(p), _planes(ids[own], 8), _planes(tags[own], 4), _planes(places[own], 4)
 
 
 def _per_document(table: pa.Table) -> Iterator[tuple[int, int, list[bytes]]]:
     """All places of each document of a part."""
-    ids, tags, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-                         for c, kind in (("ids", np.int64), ("tags", np.int32), ("places", np.int32)))
+    ids, tags, places = (np.concatenate([_values(x, width, kind) for x in table.column(c).to_pylist()])
+                         for c, width, kind in (("ids", 8, np.int64), ("tags", 4, np.int32), ("places", 4, np.int32)))
     order = np.lexsort((tags, ids))
     ids, tags, places = ids[order], tags[order], places[order]
     starts = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(tags, prepend=~tags[:1]) != 0))
