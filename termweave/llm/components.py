@@ -16,18 +16,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy(F.col(node).alias("hub")).agg(F.least(F.min(other), F.min(node)).alias("least"))
         return edges.join(least, F.col(node) == F.col("hub"))
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def pairs(edges: DataFrame, *kinds: tuple[str, str]) -> DataFrame:
+        return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in kinds))))
+
+    def unsettled(edges: DataFrame) -> bool:
+        """Whether a node has two smaller neighbours, or neighbours on both sides."""
+        ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                             F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))))
+        counted = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return counted.agg(F.bool_or(F.expr("up > 1 or up = 1 and down = 1"))).first()[0] or False
 
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    before = None
-    while (now := state(edges)) != before:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = smallest(both, "a", "b").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        down = smallest(large, "a", "b")
-        edges = (down.select("b", "least").union(down.select(F.col("a"), F.col("least"))).toDF("a", "b")
+    while unsettled(edges):
+        large = smallest(pairs(edges, ("a", "b"), ("b", "a")), "a", "b").where("b > a").select(
+            F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = (pairs(smallest(large, "a", "b"), ("b", "least"), ("a", "least"))
                  .where("a <> b").distinct().checkpoint())
-        before = now
-    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots.union(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+    return edges.toDF("node", "root").union(edges.select("b", "b").distinct())

@@ -211,7 +211,7 @@ def _ordered(a: str, b: str) -> list:
 
 def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``root`` of all classes that are linked."""
-    links, groups, turn, left = None, None, 0, None
+    groups, turn, left = None, 0, None
     told = ("class", "n", "root", "own")
     # The overlap cannot be more than what each set has in common with any other.
     possible = "9 * least(n * (1 - own), _n * (1 - _own)) + 0.001 >= 4 * (n + _n)"
@@ -238,10 +238,11 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
                 small = still.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
                 against = (still.join(small, "key").where("root <> _root and _n <= n").where(possible)
                            .select(*_ordered("class", "_class")).distinct())
-                return connected_components(links.union(_similar(against, sets)))
+                return connected_components(groups.union(_similar(against, sets)))
             left = count
         found = _similar(against, sets).checkpoint()
-        links = found if links is None else links.union(found)
+        # What is grouped already goes in as stars, so that only new links take rounds.
+        links = found if groups is None else found.union(groups)
         groups = connected_components(links).checkpoint()
         turn += 1
 
