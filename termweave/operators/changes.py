@@ -1,6 +1,6 @@
 """Change detection: the feed against the stored fingerprints and child tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["crawl_id", "page", "pos"]
@@ -146,3 +146,26 @@ def load_counts(n_fetched: DataFrame, n_invalid: DataFrame, changes: DataFrame,
     return out.select("terms_fetched", "terms_invalid", "terms_unchanged", "terms_inserted",
                       "terms_updated", "superseded",
                       (F.col("terms_invalid") + F.col("terms_unchanged")).alias("terms_skipped"))
+
+
+def term_history(fingerprints: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per version of each term: neighbouring records in feed order with equal content.
+
+    Only positions and fingerprints are sorted per term; the text joins them afterwards.
+    """
+    place = ["crawl_id", "page", "pos"]
+    feed_order = Window.partitionBy("term_id").orderBy(*place)
+    slim = fingerprints.select("term_id", "content_hash", *place)
+    begun = slim.withColumn("begins", ~F.col("content_hash").eqNullSafe(F.lag("content_hash").over(feed_order))
+                            | (F.row_number().over(feed_order) == 1))
+    numbered = begun.withColumn("version", F.sum(F.col("begins").cast("int")).over(
+        feed_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    versions = numbered.groupBy("term_id", "version").agg(
+        F.min(F.struct(*place)).alias("first"), F.max("crawl_id").alias("last_crawl"), F.count(F.lit(1)).alias("n_records"))
+    later = F.lead("version").over(Window.partitionBy("term_id").orderBy("version"))
+    versions = versions.select("version", "first.*", "last_crawl", "n_records", later.isNull().alias("is_current"))
+    landed = pages.where("status = 200").groupBy("crawl_id", "page").agg(F.min("fetched_at").alias("first_seen"))
+    texts = fingerprints.select("term_id", "label", "description", "content_hash", *place)
+    return versions.join(texts, place).join(landed, ["crawl_id", "page"]).select(
+        "term_id", "version", "label", "description", "content_hash", F.col("crawl_id").alias("first_crawl"), "last_crawl",
+        "first_seen", "n_records", "is_current")

@@ -178,8 +178,8 @@ def crawl_restarts(outcomes: DataFrame) -> DataFrame:
     a window per ontology finds the smallest greater normal crawl_id.
     """
     from pyspark.sql import Window
-    w = (Window.partitionBy("ontology").orderBy("crawl_id")
-         .rowsBetween(1, Window.unboundedFollowing))
+    w = (Window.partitionBy("ontology").orderBy(F.desc("crawl_id"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     normal = F.col("end_reason").isin(*NORMAL_ENDS)
     marked = outcomes.select("crawl_id", "ontology", "end_page", "end_reason", "records",
                              F.min(F.when(normal, F.col("crawl_id"))).over(w).alias("resumed_by"))

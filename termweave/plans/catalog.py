@@ -90,6 +90,13 @@ def term_fingerprints(spark, tables_dir) -> DataFrame:
     return _fingerprints(_t(spark, tables_dir)).select("crawl_id", "page", "pos", "term_id", "content_hash")
 
 
+def term_history(spark, tables_dir) -> DataFrame:
+    """Every version of each term's label and description over all crawls."""
+    t = _t(spark, tables_dir)
+    texts = _fingerprints(t).select("term_id", "label", "description", "content_hash", "crawl_id", "page", "pos")
+    return C.term_history(load.stage(texts), t.term_pages)
+
+
 def latest_term_records(spark, tables_dir) -> DataFrame:
     """Per term id the last valid record in feed order."""
     return R.latest_term_columns(R.latest_term_records(_fingerprints(_t(spark, tables_dir))))
@@ -250,6 +257,16 @@ def ingest_test_run(spark, tables_dir, limit: int = DEFAULT_TEST_LIMIT, run_ts=l
     return _run(spark, tables_dir, "test", run_ts, limit=limit, out_root=out_root).terms
 
 
+def chained_loads(spark, tables_dir, out_root=None) -> DataFrame:
+    """One incremental load per month of crawls, each on the last published store; reports on the final terms."""
+    t = _t(spark, tables_dir)
+    final = load.run_monthly(spark, t.term_pages, t.parent_responses, _store(t), out_root or work_folder(spark, "loads"),
+                             t.run_history)
+    profile = S.term_profile(final.terms, final.synonyms, final.relationships, final.xrefs)
+    return profile.join(final.terms.select("id", "created_at", "updated_at"), "id").select(
+        "term_id", "label", "created_at", "updated_at", "synonyms", "parents", "mesh_refs")
+
+
 def delete_terms_cascade(spark, tables_dir, out_root=None) -> DataFrame:
     """Delete requested terms with their synonyms, xrefs and edges; write the
     remaining tables and report rows before, deleted and after per table."""
@@ -354,6 +371,16 @@ def hierarchy_cycles(spark, tables_dir) -> DataFrame:
     return H.cycles(*_tr(spark, tables_dir))
 
 
+def redundant_edges(spark, tables_dir) -> DataFrame:
+    """Edges that a longer path implies already."""
+    return H.redundant_edges(*_tr(spark, tables_dir))
+
+
+def mesh_rollup(spark, tables_dir) -> DataFrame:
+    """MeSH ids of each term, and of everything below it."""
+    return H.mesh_rollup(*_tr(spark, tables_dir), _t(spark, tables_dir).stored_xrefs)
+
+
 def descendant_counts(spark, tables_dir) -> DataFrame:
     return H.descendant_counts(*_tr(spark, tables_dir))
 

@@ -471,10 +471,29 @@ def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], re
         return publish(spark, built, counts, ledger, execution_id, mode, started, clock, out_root, run,
                        store.terms, quarantine)
     except BaseException as exc:  # an interrupted run is closed too
-        ledger.close_run(execution_id, mode, started, clock(), "failed", {}, str(exc) or type(exc).__name__)
+        reason = "Interrupted by user" if isinstance(exc, KeyboardInterrupt) else str(exc) or type(exc).__name__
+        ledger.close_run(execution_id, mode, started, clock(), "failed", {}, reason)
         raise
 
 
+def run_monthly(spark: SparkSession, pages: DataFrame, responses: DataFrame, store: Store, out_root: str,
+                history: DataFrame | None = None) -> Store:
+    """Incremental loads of each month's crawls, oldest first, each on the store published last.
+
+    A crawl belongs to the month of its earliest fetch and is loaded at the start of the
+    next one.  A run that fails its gate publishes nothing, and the next one starts from
+    the same store.  Returns the store published last.
+    """
+    month = F.add_months(F.trunc(F.min("fetched_at"), "month"), 1).cast("timestamp_ntz")
+    crawls = stage(pages.groupBy("crawl_id").agg(month.alias("due")))
+    for (due,) in crawls.select("due").distinct().orderBy("due").collect():
+        version = latest_version(spark, out_root)
+        run_load(spark, pages.join(crawls.where(F.col("due") == due), "crawl_id", "left_semi").select(pages.columns),
+                 responses, Store.read(spark, version) if version else store, out_root, "incremental", str(due), history=history)
+    version = latest_version(spark, out_root)
+    return Store.read(spark, version) if version else store
+
+
 def latest_version(spark: SparkSession, out_root: str) -> str | None:
     """The version folder named by the latest successful run in the ledger."""
     events = Ledger(spark, os.path.join(out_root, "ledger")).events()
