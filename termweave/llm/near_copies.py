@@ -238,7 +238,7 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
                 small = still.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
                 against = (still.join(small, "key").where("root <> _root and _n <= n").where(possible)
                            .select(*_ordered("class", "_class")).distinct())
-                return connected_components(groups.union(_similar(against, sets)))
+                return connected_components(_similar(against, sets).union(groups))
             left = count
         found = _similar(against, sets).checkpoint()
         # What is grouped already goes in as stars, so that only new links take rounds.

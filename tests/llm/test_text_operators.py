@@ -65,6 +65,16 @@ def test_near_copies_equal_all_pairs(docs, rows):
     assert kept.count() == len({k for k, s in zip(root, sets) if s}) + sum(not s for s in sets)
 
 
+def test_variants_below_the_threshold_stay_apart(spark):
+    # Made-up passage: four variants change different words; the last two only extend the first.
+    words = [f"w{i}" for i in range(60)]
+    variants = [words[:i] + [f"new{n}"] + words[i + 1:] for n, i in enumerate((10, 20, 30, 40))]
+    variants += [variants[0] + ["end"], variants[0] + ["end", "again"]]
+    docs = spark.createDataFrame([(n, " ".join(v)) for n, v in enumerate(variants, 1)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.link_near_copies(docs).collect()}
+    assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 1, 6: 1}
+
+
 def test_repeats_equal_counted_windows(docs, rows):
     words = [_tokens(r[1]) for r in rows]
     windows = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
