@@ -91,7 +91,7 @@ def _list_keys(shingles: np.ndarray, weights: np.ndarray, boundary: int) -> tupl
     """Keys under which a set is listed, and which of them are open to larger sets."""
     n = len(shingles)
     keys, marks = [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-    if SHINGLE_WORDS <= n <= boundary:
+    if SHINGLE_WORDS - 1 <= n <= boundary:
         subsets = [xxh3_64_intdigest(shingles[list(c)].tobytes()) for k in subset_sizes(n) if k <= n
                    for c in combinations(range(n), k)]
         keys.append(np.array(subsets, np.uint64))

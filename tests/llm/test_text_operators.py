@@ -75,6 +75,14 @@ def test_variants_below_the_threshold_stay_apart(spark):
     assert found == {1: 1, 2: 2, 3: 3, 4: 4, 5: 1, 6: 1}
 
 
+@pytest.mark.parametrize("boundary", [4, 5, 24])
+def test_shortest_linked_texts_meet_at_every_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(near_copies, "_boundary", lambda survey: boundary)
+    docs = spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "a b c d e f g")], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.link_near_copies(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+
+
 def test_repeats_equal_counted_windows(docs, rows):
     words = [_tokens(r[1]) for r in rows]
     windows = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
