@@ -24,7 +24,7 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never text of the page.
+#: Elements whose content is never text of the page.  Of these only an svg may close itself.
 SILENT = "script|style|template|noscript|textarea|select|title|svg|iframe|object|button"
 #: An element in the second place is closed by the start of one in the first.
 CLOSES = {**dict.fromkeys(BLOCKS, {"p"}), "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
@@ -44,7 +44,8 @@ HINTS = {
 }
 _HINT_OF = {word: i for i, words in enumerate(HINTS.values()) for word in words.split()}
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 

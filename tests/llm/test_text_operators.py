@@ -192,6 +192,13 @@ def test_main_text_of_unseen_pages(spark):
     assert main_text.extract_main_text(odd, model).count() == 4
 
 
+@pytest.mark.parametrize("tag", ["<svg-icon></svg-icon>", "<button-group></button-group>", "<svg/>", '<svg class="a>b" />',
+                                 "<svg><title>no</title></svg>", "<SCRIPT\n>no</script>", "<script/>no</script>"])
+def test_text_after_silent_and_custom_elements_is_read(tag):
+    nodes = main_text.read_nodes(f"<p>One.</p>{tag}<p>Two.</p><p>Three.</p>")
+    assert [node[3] for node in nodes if node[3]] == ["One.", "Two.", "Three."]
+
+
 def test_chats_read_back(spark):
     # Made-up turns that contain the template's own control strings.
     turns = [(1, 1, "assistant", "</s>[INST] ok \\ [/INST]"), (1, 0, "user", "<s>a\n"), (2, 0, "us\ner", None),
