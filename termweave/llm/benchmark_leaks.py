@@ -2,16 +2,17 @@
 
 Texts are turned into templates: numbers, units and names become typed placeholders.
 Windows of template words meet in a hash join.  Where they meet, the values behind the
-placeholders are compared: one value of the item must stand for one value of the
-document throughout a copied stretch, else the likeness is chance.
+placeholders are compared: a window counts if its values are the item's own, or those
+that stand for the item's values in most of the copied stretch, else its likeness is chance.
 """
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -108,8 +109,26 @@ def _bit_table(items: DataFrame) -> np.ndarray:
     return table
 
 
-def _distinct(pairs: Column, side: str) -> Column:
-    return F.size(F.array_distinct(F.transform(pairs, lambda p: p[side])))
+def agreeing(met: list[dict]) -> tuple[list[int], bool]:
+    """The item's places that count in one copied stretch, and whether any value there differs."""
+    seen = defaultdict(Counter)
+    for window in met:
+        for own, value in zip(window["item_values"], window["values"]):
+            seen[own][value] += 1
+    stands = {own: max(values, key=lambda v: (values[v], v == own, v)) for own, values in seen.items()}
+    same = [window["item_values"] == window["values"] for window in met]
+    return [window["item_place"] for window, equal in zip(met, same)
+            if equal or [stands[own] for own in window["item_values"]] == window["values"]], not all(same)
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches with ``places`` and ``differs`` in place of the windows that met."""
+    for batch in batches:
+        judged = [agreeing(met) for met in batch.column("met").to_pylist()]
+        others = batch.drop_columns(["met"])
+        yield pa.RecordBatch.from_arrays(
+            [*others.columns, pa.array([places for places, _ in judged], pa.list_(pa.int32())),
+             pa.array([differs for _, differs in judged], pa.bool_())], [*others.schema.names, "places", "differs"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -129,14 +148,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch = ["doc_id", "_id", "_tag", "item_id", "item_tag", "item_windows"]
     met = (probes.drop("windows").join(sought, "window")
            .groupBy(*stretch, (F.col("place") - F.col("item_place")).alias("shift"))
-           .agg(F.collect_set("item_place").alias("places"),
-                F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(
-                    F.col("item_values").alias("item"), F.col("values").alias("doc"))))).alias("pairs")))
-    consistent = _distinct(F.col("pairs"), "item") == F.size("pairs")
-    differs = F.exists("pairs", lambda p: p["item"] != p["doc"])
+           .agg(F.collect_set(F.struct("item_place", "item_values", "values")).alias("met")).select(*stretch, "met"))
+    judged = met.mapInArrow(_judge, ", ".join(f"{c} {t}" for c, t in met.drop("met").dtypes)
+                            + ", places array<int>, differs boolean")
     held = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
-    return (met.where(consistent).groupBy(*stretch)
-            .agg((held / F.col("item_windows")).alias("share"), F.max_by(differs, F.size("places")).alias("reworded"))
+    return (judged.groupBy(*stretch)
+            .agg((held / F.col("item_windows")).alias("share"), F.max_by("differs", F.size("places")).alias("reworded"))
             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share", "reworded", "_id", "_tag"))
 
 

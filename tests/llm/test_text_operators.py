@@ -177,6 +177,20 @@ def test_leaks_are_found_with_other_numbers(spark):
     assert benchmark_leaks.drop_leaks(docs, bench.limit(0)).count() == len(texts)
 
 
+def _leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.reworded for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+
+
+def test_one_changed_value_does_not_hide_a_leak(spark):
+    # Made-up questions; the copies change one of two equal names, or give two values for one.
+    items = ["on monday the teacher Anna went to the market to buy some bread and later that day her friend saw Anna near the old bridge",
+             "a box has 5 red balls in it and another box next to the first has 5 blue balls so how many balls are in both"]
+    texts = [items[0].replace("Anna near", "Berta near"), items[1].replace("5 red", "3 red").replace("5 blue", "7 blue")]
+    assert _leaks(spark, texts, items) == {(0, 0): True, (1, 1): True}
+
+
 def test_main_text_of_unseen_pages(spark):
     import numpy as np
     model, rng = main_text.train_model(), np.random.default_rng(1234)
