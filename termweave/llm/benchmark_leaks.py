@@ -1,7 +1,8 @@
 """Find documents that hold benchmark items, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units and names become typed placeholders.
-Windows of template words meet in a hash join.  Where they meet, the values behind the
+Windows meet in a hash join, by their own words and, where enough of these are no
+placeholders, by their template words.  Where they meet, the values behind the
 placeholders are compared: a window counts if its values are the item's own, or those
 that stand for the item's values in most of the copied stretch, else its likeness is chance.
 """
@@ -19,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from termweave.llm.packed import hash_windows, split_words, to_batches, with_key
 
 WINDOW_WORDS = 5
-#: A window needs as many words that are no placeholders.
+#: A window needs as many words that are no placeholders to meet others by its template.
 LEAST_PLAIN = 3
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
@@ -66,94 +67,123 @@ def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, numeric | unit | name
 
 
-def template_windows(texts: DataFrame, keys: dict[str, str], maybe=None) -> DataFrame:
-    """Windows of template words: ``window``, ``place``, ``values`` behind placeholders, and the key columns.
+def benchmark_windows(texts: DataFrame, keys: dict[str, str], sought=None) -> DataFrame:
+    """Windows by their own words (``values`` null) and by their template (``values`` behind its placeholders).
 
-    ``maybe``, a broadcast bit table, leaves out windows that are surely not in the benchmark.
+    Besides ``window``, ``place`` and the key columns each has its ``width``, whether it ``fits`` a template, and how
+    many ``windows`` and ``fitting`` ones its text has.  A text shorter than a window is one window.  With ``sought``, a
+    broadcast bit table and the widths in the benchmark, windows of these widths are given that may be in the benchmark.
     """
     kinds = {"long": pa.int64(), "int": pa.int32()}
     schema = pa.schema([*((k, kinds[t]) for k, t in keys.items()), ("window", pa.int64()), ("place", pa.int32()),
-                        ("windows", pa.int32()), ("values", pa.list_(pa.string()))])
+                        ("width", pa.int32()), ("fits", pa.bool_()), ("windows", pa.int32()), ("fitting", pa.int32()),
+                        ("values", pa.list_(pa.string()))])
+
+    def among(windows: np.ndarray) -> np.ndarray:
+        if sought is None:
+            return np.ones(len(windows), bool)
+        bit = (windows & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+        return (sought.value[0][bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         codes = _Codes()
         for batch in batches:
             for text, *key in zip(batch.column("text"), *(batch.column(k).to_pylist() for k in keys)):
                 words = split_words(text.as_py())
-                if len(words) < WINDOW_WORDS:
-                    continue
-                plan, slots = template(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
-                windows = hash_windows(plan, WINDOW_WORDS)
-                filled = np.concatenate([[0], np.cumsum(slots)])
-                good = filled[WINDOW_WORDS:] - filled[:-WINDOW_WORDS] <= WINDOW_WORDS - LEAST_PLAIN
-                total = int(good.sum())
-                if maybe is not None:
-                    bit = (windows & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                    good &= (maybe.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-                for i in np.flatnonzero(good).tolist():
-                    values = [words[j].strip(_TRIM).decode() for j in range(i, i + WINDOW_WORDS) if slots[j]]
-                    yield *key, int(windows[i].view(np.int64)), i, total, values
+                coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
+                own = coded & ~np.uint64(15)
+                for width in [min(len(words), WINDOW_WORDS)] if sought is None else sought.value[1]:
+                    if not 0 < width <= len(words):
+                        continue
+                    windows = hash_windows(own, width)
+                    if width < WINDOW_WORDS:
+                        # Such an item is held or not; how often does not matter.
+                        windows, places = np.unique(windows, return_index=True)
+                        for i in np.flatnonzero(among(windows)).tolist():
+                            yield *key, int(windows[i].view(np.int64)), int(places[i]), width, False, 1, 0, None
+                        continue
+                    plan, slots = template(coded)
+                    filled = np.concatenate([[0], np.cumsum(slots)])
+                    filled = filled[width:] - filled[:-width]
+                    fits = filled <= WINDOW_WORDS - LEAST_PLAIN
+                    totals = len(windows), int(fits.sum())
+                    for i in np.flatnonzero(among(windows)).tolist():
+                        yield *key, int(windows[i].view(np.int64)), i, width, bool(fits[i]), *totals, None
+                    # Without placeholders the template is the words themselves.
+                    windows = hash_windows(plan, width)
+                    for i in np.flatnonzero(fits & (filled > 0) & among(windows)).tolist():
+                        values = [words[j].strip(_TRIM).decode() for j in range(i, i + width) if slots[j]]
+                        yield *key, int(windows[i].view(np.int64)), i, width, True, *totals, values
 
     ddl = ", ".join(f"{k} {t}" for k, t in keys.items())
-    return texts.select("text", *keys).mapInArrow(lambda b: to_batches(rows(b), schema, 5000),
-                                                  f"{ddl}, window long, place int, windows int, values array<string>")
+    return texts.select("text", *keys).mapInArrow(
+        lambda b: to_batches(rows(b), schema, 5000),
+        f"{ddl}, window long, place int, width int, fits boolean, windows int, fitting int, values array<string>")
 
 
-def _bit_table(items: DataFrame) -> np.ndarray:
-    """One bit per possible low bits of a window hash; its size does not depend on the benchmark."""
+def _bit_table(items: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """One bit per possible low bits of a window hash, so that its size does not depend on the benchmark; and the widths."""
     byte = F.col("window").bitwiseAND((1 << FILTER_BITS) - 1)
     cells = items.groupBy(F.shiftright(byte, 3).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), byte.bitwiseAND(7).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1), byte.bitwiseAND(7).cast("int"))).alias("bits"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("width"))).alias("widths")).toPandas()
     table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.uint8)
-    return table
+    widths = int(np.bitwise_or.reduce(cells["widths"].to_numpy(np.int64)))
+    return table, [width for width in range(1, WINDOW_WORDS + 1) if widths >> width & 1]
 
 
-def agreeing(met: list[dict]) -> tuple[list[int], bool]:
-    """The item's places that count in one copied stretch, and whether any value there differs."""
+def agreeing(met: list[dict]) -> tuple[list[int], list[int], bool]:
+    """The item's places that count in one copied stretch, those of them that fit a template, and whether any value differs."""
+    equal = {window["item_place"] for window in met if window["values"] is None}
+    filled = [window for window in met if window["values"] is not None]
     seen = defaultdict(Counter)
-    for window in met:
+    for window in filled:
         for own, value in zip(window["item_values"], window["values"]):
             seen[own][value] += 1
     stands = {own: max(values, key=lambda v: (values[v], v == own, v)) for own, values in seen.items()}
-    same = [window["item_values"] == window["values"] for window in met]
-    return [window["item_place"] for window, equal in zip(met, same)
-            if equal or [stands[own] for own in window["item_values"]] == window["values"]], not all(same)
+    places = equal | {window["item_place"] for window in filled
+                      if [stands[own] for own in window["item_values"]] == window["values"]}
+    fitting = {window["item_place"] for window in met if window["item_fits"]} & places
+    return sorted(places), sorted(fitting), any(window["item_place"] not in equal for window in filled)
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches with ``places`` and ``differs`` in place of the windows that met."""
+    """Stretches with what ``agreeing`` tells in place of the windows that met."""
+    kinds = {"places": pa.list_(pa.int32()), "fitting": pa.list_(pa.int32()), "differs": pa.bool_()}
     for batch in batches:
         judged = [agreeing(met) for met in batch.column("met").to_pylist()]
         others = batch.drop_columns(["met"])
         yield pa.RecordBatch.from_arrays(
-            [*others.columns, pa.array([places for places, _ in judged], pa.list_(pa.int32())),
-             pa.array([differs for _, differs in judged], pa.bool_())], [*others.schema.names, "places", "differs"])
+            [*others.columns, *(pa.array([told[i] for told in judged], kind) for i, kind in enumerate(kinds.values()))],
+            [*others.schema.names, *kinds])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaked items per document: ``doc_id``, ``item_id``, ``share`` of the item's windows, ``reworded``; and the row's key.
 
-    Only documents with at least LEAST_SHARE of an item's windows appear.  ``reworded``
-    tells that values behind placeholders differ in the longest copied stretch.  Null texts and texts of fewer than
-    WINDOW_WORDS words hold nothing and match nothing.  Repeated rows give repeated results;
+    Only documents with at least LEAST_SHARE of an item's windows appear, or of those that fit a template; ``share`` is
+    the larger of the two.  ``reworded`` tells that values behind placeholders differ in the longest copied stretch.  An
+    item of fewer than WINDOW_WORDS words is found where all its words follow each other.  Texts without words hold
+    nothing and match nothing.  Repeated rows give repeated results;
     a repeated item counts as one if its text is the same.
     """
-    items = template_windows(benchmark.select("item_id", F.hash("text").alias("item_tag"), "text").distinct(),
-                             {"item_id": "long", "item_tag": "int"})
-    maybe = docs.sparkSession.sparkContext.broadcast(_bit_table(items))
+    items = benchmark_windows(benchmark.select("item_id", F.hash("text").alias("item_tag"), "text").distinct(),
+                              {"item_id": "long", "item_tag": "int"})
+    sought = docs.sparkSession.sparkContext.broadcast(_bit_table(items))
     keyed = with_key(docs.select("doc_id", "text"))
-    probes = template_windows(keyed, {"doc_id": "long", "_id": "long", "_tag": "int"}, maybe)
-    sought = items.withColumnsRenamed({"place": "item_place", "windows": "item_windows", "values": "item_values"})
-    stretch = ["doc_id", "_id", "_tag", "item_id", "item_tag", "item_windows"]
-    met = (probes.drop("windows").join(sought, "window")
+    probes = benchmark_windows(keyed, {"doc_id": "long", "_id": "long", "_tag": "int"}, sought)
+    wanted = items.drop("width").withColumnsRenamed({c: f"item_{c}" for c in ("place", "fits", "windows", "fitting", "values")})
+    stretch = ["doc_id", "_id", "_tag", "item_id", "item_tag", "item_windows", "item_fitting"]
+    met = (probes.select("doc_id", "_id", "_tag", "window", "place", "values").join(wanted, "window")
            .groupBy(*stretch, (F.col("place") - F.col("item_place")).alias("shift"))
-           .agg(F.collect_set(F.struct("item_place", "item_values", "values")).alias("met")).select(*stretch, "met"))
+           .agg(F.collect_set(F.struct("item_place", "item_fits", "item_values", "values")).alias("met")).select(*stretch, "met"))
     judged = met.mapInArrow(_judge, ", ".join(f"{c} {t}" for c, t in met.drop("met").dtypes)
-                            + ", places array<int>, differs boolean")
-    held = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
+                            + ", places array<int>, fitting array<int>, differs boolean")
+    share = [F.try_divide(F.size(F.array_distinct(F.flatten(F.collect_list(held)))), F.col(total))
+             for held, total in (("places", "item_windows"), ("fitting", "item_fitting"))]
     return (judged.groupBy(*stretch)
-            .agg((held / F.col("item_windows")).alias("share"), F.max_by("differs", F.size("places")).alias("reworded"))
+            .agg(F.greatest(*share).alias("share"), F.max_by("differs", F.size("places")).alias("reworded"))
             .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share", "reworded", "_id", "_tag"))
 
 

@@ -191,6 +191,12 @@ def test_one_changed_value_does_not_hide_a_leak(spark):
     assert _leaks(spark, texts, items) == {(0, 0): True, (1, 1): True}
 
 
+def test_exact_copies_of_names_numbers_and_short_items_are_found(spark):
+    items = ["Who Painted The Mona Lisa In Paris", "3 5 8 13 21 34", "Capital of Peru?", "Rome Is the old capital", None, ""]
+    texts = [f'then they asked "{item}" and went home' for item in items[:4]] + ["capital of", "Capital of Peru", None, "", "1 2 3 5 8 14"]
+    assert _leaks(spark, texts, items) == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): False, (5, 2): False}
+
+
 def test_main_text_of_unseen_pages(spark):
     import numpy as np
     model, rng = main_text.train_model(), np.random.default_rng(1234)
