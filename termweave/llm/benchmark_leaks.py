@@ -24,6 +24,8 @@ WINDOW_WORDS = 5
 LEAST_PLAIN = 3
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: As many of an item's words in a row are a leak, whatever their share of the item.
+RUN_WORDS = 13
 #: Bits of the table that tells which windows may be in the benchmark, whatever the benchmark's size.
 FILTER_BITS = 24
 UNITS = set("""% $ € £ ° mm cm m km in ft mi g kg mg t lb oz l ml s ms min h hr hrs hours minutes seconds days weeks months
@@ -133,8 +135,20 @@ def _bit_table(items: DataFrame) -> tuple[np.ndarray, list[int]]:
     return table, [width for width in range(1, WINDOW_WORDS + 1) if widths >> width & 1]
 
 
-def agreeing(met: list[dict]) -> tuple[list[int], list[int], bool]:
-    """The item's places that count in one copied stretch, those of them that fit a template, and whether any value differs."""
+def longest_run(places: set[int]) -> int:
+    """Words in the longest run of windows at consecutive places."""
+    longest = run = 0
+    for place in sorted(places):
+        run = run + 1 if place - 1 in places else 1
+        longest = max(longest, run)
+    return longest and longest + WINDOW_WORDS - 1
+
+
+def agreeing(met: list[dict]) -> tuple[list[int], list[int], bool, int]:
+    """What one copied stretch holds of an item.
+
+    The places that count, those of them that fit a template, whether any value differs, and the most equal words in a row.
+    """
     equal = {window["item_place"] for window in met if window["values"] is None}
     filled = [window for window in met if window["values"] is not None]
     seen = defaultdict(Counter)
@@ -145,12 +159,12 @@ def agreeing(met: list[dict]) -> tuple[list[int], list[int], bool]:
     places = equal | {window["item_place"] for window in filled
                       if [stands[own] for own in window["item_values"]] == window["values"]}
     fitting = {window["item_place"] for window in met if window["item_fits"]} & places
-    return sorted(places), sorted(fitting), any(window["item_place"] not in equal for window in filled)
+    return sorted(places), sorted(fitting), any(window["item_place"] not in equal for window in filled), longest_run(equal)
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches with what ``agreeing`` tells in place of the windows that met."""
-    kinds = {"places": pa.list_(pa.int32()), "fitting": pa.list_(pa.int32()), "differs": pa.bool_()}
+    kinds = {"places": pa.list_(pa.int32()), "fitting": pa.list_(pa.int32()), "differs": pa.bool_(), "run": pa.int32()}
     for batch in batches:
         judged = [agreeing(met) for met in batch.column("met").to_pylist()]
         others = batch.drop_columns(["met"])
@@ -162,11 +176,10 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaked items per document: ``doc_id``, ``item_id``, ``share`` of the item's windows, ``reworded``; and the row's key.
 
-    Only documents with at least LEAST_SHARE of an item's windows appear, or of those that fit a template; ``share`` is
-    the larger of the two.  ``reworded`` tells that values behind placeholders differ in the longest copied stretch.  An
+    Only documents with at least LEAST_SHARE of an item's windows appear, or of those that fit a template (``share`` is
+    the larger of the two), or with RUN_WORDS of its words in a row.  ``reworded`` tells that values behind placeholders differ in the longest copied stretch.  An
     item of fewer than WINDOW_WORDS words is found where all its words follow each other.  Texts without words hold
-    nothing and match nothing.  Repeated rows give repeated results;
-    a repeated item counts as one if its text is the same.
+    nothing and match nothing.  Repeated rows give repeated results; a repeated item counts as one if its text is the same.
     """
     items = benchmark_windows(benchmark.select("item_id", F.hash("text").alias("item_tag"), "text").distinct(),
                               {"item_id": "long", "item_tag": "int"})
@@ -179,12 +192,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
            .groupBy(*stretch, (F.col("place") - F.col("item_place")).alias("shift"))
            .agg(F.collect_set(F.struct("item_place", "item_fits", "item_values", "values")).alias("met")).select(*stretch, "met"))
     judged = met.mapInArrow(_judge, ", ".join(f"{c} {t}" for c, t in met.drop("met").dtypes)
-                            + ", places array<int>, fitting array<int>, differs boolean")
+                            + ", places array<int>, fitting array<int>, differs boolean, run int")
     share = [F.try_divide(F.size(F.array_distinct(F.flatten(F.collect_list(held)))), F.col(total))
              for held, total in (("places", "item_windows"), ("fitting", "item_fitting"))]
     return (judged.groupBy(*stretch)
-            .agg(F.greatest(*share).alias("share"), F.max_by("differs", F.size("places")).alias("reworded"))
-            .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share", "reworded", "_id", "_tag"))
+            .agg(F.greatest(*share).alias("share"), F.max_by("differs", F.size("places")).alias("reworded"),
+                 F.max("run").alias("run"))
+            .where((F.col("share") >= LEAST_SHARE) | (F.col("run") >= RUN_WORDS)).select("doc_id", "item_id", "share", "reworded", "_id", "_tag"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

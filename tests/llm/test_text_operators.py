@@ -197,6 +197,12 @@ def test_exact_copies_of_names_numbers_and_short_items_are_found(spark):
     assert _leaks(spark, texts, items) == {(0, 0): False, (1, 1): False, (2, 2): False, (3, 3): False, (5, 2): False}
 
 
+def test_a_long_run_of_a_longer_item_is_a_leak(spark):
+    words = [f"word{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}" for i in range(59)]
+    texts = ["before it " + " ".join(words[20:20 + n]) + " after it" for n in (25, benchmark_leaks.RUN_WORDS, benchmark_leaks.RUN_WORDS - 1)]
+    assert _leaks(spark, texts, [" ".join(words)]) == {(0, 0): False, (1, 0): False}
+
+
 def test_main_text_of_unseen_pages(spark):
     import numpy as np
     model, rng = main_text.train_model(), np.random.default_rng(1234)
