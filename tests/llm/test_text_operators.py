@@ -120,6 +120,16 @@ def test_personal_data_spans(spark):
                         ("phone", "+1 (555) 010-9999"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("ssn", "123-45-6789")]
 
 
+def test_accounts_end_at_the_length_of_their_country(spark):
+    # Account numbers from public examples of the format, in sentences made up for this test.
+    text = ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX or GB82 WEST 1234 5698 7654 32 EUR 100 or "
+            "GB82WEST12345698765432 DE89370400440532013000 2 or NO93 8601 1117 947 NOK, not DE88 3704 0044 0532 0130 00 BIC")
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert [text[s["start"]:s["end"]] for s in found.spans if s["kind"] == "iban"] == [
+        "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000",
+        "NO93 8601 1117 947"]
+
+
 def test_shards_are_balanced_and_gapless(docs, rows):
     sized = docs.withColumn("size", sharding.byte_size())
     got = sharding.assign_shards(sized, 4).collect()
