@@ -96,6 +96,17 @@ def words_taken(docs: DataFrame, shards: int = 16) -> DataFrame:
             .drop("source_no", "row_before"))
 
 
+def sources_per_shard(docs: DataFrame, shards: int = 16) -> DataFrame:
+    """The draw for each output shard: ``shard``, ``source``, and how many ``slots`` and ``words`` of it the shard gets.
+
+    Sources without a slot in a shard have no row.  Over all shards the words are those that the mix takes.
+    """
+    pieces = cut_pieces(place_documents(measure(docs.select("doc_id", "source", "text")).drop("text")))
+    blocks = pieces.groupBy("source", "source_no", "block").agg(F.sum("piece_words").alias("words"))
+    return (draw_slots(pieces, shards).join(blocks, ["source_no", "block"]).groupBy("shard", "source")
+            .agg(F.count(F.lit(1)).alias("slots"), F.sum("words").alias("words")))
+
+
 def mix_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 

@@ -156,6 +156,21 @@ def test_mix_meets_targets(docs, rows):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(by_source.values())
 
 
+def test_shards_draw_the_words_of_the_mix(docs, rows):
+    source_of, taken, drawn = {}, defaultdict(int), defaultdict(int)
+    for r in mixing.measure(docs).groupBy("source").agg(F.sum("size").alias("size")).collect():
+        source_of[r.size] = r.source
+    for r in mixing.words_taken(docs).collect():
+        taken[source_of[r.source_size]] += r.taken
+    for shards in (1, 3):
+        counts = mixing.sources_per_shard(docs, shards).collect()
+        assert {r.shard for r in counts} == set(range(shards))
+        drawn.clear()
+        for r in counts:
+            drawn[r.source] += r.words
+        assert drawn == {source: n for source, n in taken.items() if n}
+
+
 def test_model_beats_single_tokens_on_unseen_texts(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     unseen = queries.language_model_scores(spark, tables).where("held_out")
