@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import benchmark_leaks, hidden_markov, main_text, mixing, near_copies, personal_data, quality, repeats, sharding
+from termweave.llm import (benchmark_leaks, hidden_markov, main_text, mixing, near_copies, packing, personal_data, quality,
+                           repeats, sharding, token_alignment, tokens)
+from termweave.session import work_folder
 
 SHARDS = 16
 
@@ -76,3 +78,23 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     texts = main_text.extract_main_text(_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenizers_aligned(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document where the tokens of two vocabularies end together, and how common these links are."""
+    sources = ((tokens.byte_level_bpe, tokens.tokenizer_file("byte_bpe_50k.json", tokenizer_dir)),
+               (tokens.piece_bpe, tokens.tokenizer_file("piece_bpe_32k.model", tokenizer_dir)))
+    aligned = token_alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *sources)
+    path = work_folder(spark, "alignments")
+    aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), "links",
+                   F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")).write.parquet(path)
+    return token_alignment.weigh_links(spark.read.parquet(path), *sources).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences of 2,048 tokens."""
+    encoded = packing.encode_documents(_table(spark, tables_dir, "documents"),
+                                       tokens.tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    return packing.pack_examples(encoded, packing.Limits()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
