@@ -168,6 +168,16 @@ def parent_iris(responses: DataFrame) -> DataFrame:
     return refs.select("url", "parent_ref", canonical_iri(F.col("parent_ref")).alias("parent_iri"))
 
 
+def lookup_outcomes(responses: DataFrame) -> DataFrame:
+    """Parent lookups by the status of each url's latest response."""
+    latest = responses.groupBy("url").agg(F.max_by("status", "fetched_at").alias("status"))
+    agg = latest.agg(F.count(F.lit(1)).alias("urls"),
+                     F.count_if(F.col("status") == 200).alias("succeeded"),
+                     F.count_if(F.col("status") == 404).alias("not_found"),
+                     F.count_if(~F.col("status").isin(200, 404)).alias("failed"))
+    return agg.select("*", F.when(F.col("urls") > 0, F.col("succeeded") / F.col("urls")).alias("success_rate"))
+
+
 def raw_mesh_ids(term):
     """A record's raw MeSH list: structured ids of MeSH databases, then annotation
     ids after the exact prefix (entries already listed are not repeated)."""

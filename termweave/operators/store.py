@@ -95,6 +95,17 @@ def edge_labels(terms, relationships) -> DataFrame:
             .select("edge_id", "term_id", "label", "parent_term_id", "parent_label"))
 
 
+def edges_since(terms: DataFrame, relationships: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each linked pair of terms with both labels, and whether ``earlier`` edges lack it."""
+    pair = ["child_id", "parent_id"]
+    child, parent = (terms.select(F.col("id").alias(f"{end}_id"), F.col("term_id").alias(f"{end}_term_id"),
+                                  F.col("label").alias(f"{end}_label")) for end in ("child", "parent"))
+    linked = relationships.select(*pair).distinct().join(
+        earlier.select(*pair, F.lit(False).alias("added")).distinct(), pair, "left")
+    return linked.join(child, "child_id").join(parent, "parent_id").select(
+        "child_term_id", "parent_term_id", "child_label", "parent_label", F.coalesce("added", F.lit(True)).alias("added"))
+
+
 def xref_listing(terms, xrefs) -> DataFrame:
     """Each cross-reference whose term exists, with the term's id and label."""
     t = terms.select(F.col("id").alias("term_pk"), "term_id", "label")
@@ -217,3 +228,14 @@ SELECT s.synonym, count(DISTINCT t.term_id) AS n_terms, list_sort(list(DISTINCT
 FROM stored_synonyms s JOIN stored_terms t ON t.id = s.term_pk
 GROUP BY s.synonym HAVING count(DISTINCT t.term_id) >= 2
 """
+
+#: What to count in a store after a load.  The names in braces stand for its tables.
+VERIFICATION_SQL = """
+SELECT 'total_terms' AS check_name, count(*) AS n FROM {terms}
+UNION ALL SELECT 'total_synonyms', count(*) FROM {synonyms}
+UNION ALL SELECT 'total_relationships', count(*) FROM {relationships}
+UNION ALL SELECT 'total_mesh_refs', count(*) FROM {xrefs}
+UNION ALL SELECT 'orphaned_synonyms', count(*) FROM {synonyms} s LEFT JOIN {terms} t ON s.term_pk = t.id WHERE t.id IS NULL
+UNION ALL SELECT 'orphaned_relationships', count(*) FROM {relationships} r
+    LEFT JOIN {terms} c ON r.child_id = c.id LEFT JOIN {terms} p ON r.parent_id = p.id WHERE c.id IS NULL OR p.id IS NULL
+"""

@@ -8,6 +8,7 @@ write their output under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from termweave.operators import integrity as I
 from termweave.operators import ledger as L
 from termweave.operators import records as R
 from termweave.operators import store as S
-from termweave.plans import load
+from termweave.plans import load, service
 from termweave.session import work_folder
+from termweave.sources.service import Recorded, Transport
 from termweave.sources.tables import Tables
 
 # Defaults of the parameterized jobs.
@@ -140,13 +142,7 @@ def link_shape_audit(spark, tables_dir) -> DataFrame:
 
 def fetch_outcomes(spark, tables_dir) -> DataFrame:
     """Parent lookups by the status of each URL's latest response."""
-    responses = _t(spark, tables_dir).parent_responses
-    latest = responses.groupBy("url").agg(F.max_by("status", "fetched_at").alias("status"))
-    agg = latest.agg(F.count(F.lit(1)).alias("urls"),
-                     F.count_if(F.col("status") == 200).alias("succeeded"),
-                     F.count_if(F.col("status") == 404).alias("not_found"),
-                     F.count_if(~F.col("status").isin(200, 404)).alias("failed"))
-    return agg.select("*", F.when(F.col("urls") > 0, F.col("succeeded") / F.col("urls")).alias("success_rate"))
+    return R.lookup_outcomes(_t(spark, tables_dir).parent_responses)
 
 
 # ---------------------------------------------------------------- change detection
@@ -267,6 +263,64 @@ def chained_loads(spark, tables_dir, out_root=None) -> DataFrame:
         "term_id", "label", "created_at", "updated_at", "synonyms", "parents", "mesh_refs")
 
 
+# ---------------------------------------------------------------- remote service
+
+def _recorded(t: Tables, run_ts=load.DEFAULT_RUN_TS) -> Recorded:
+    return Recorded(dt.datetime.fromisoformat(run_ts), t.listing_replies, t.lookup_replies)
+
+
+def fetch_pages_source(spark, tables_dir, transport: Transport | None = None, listings: DataFrame | None = None,
+                       out_root=None) -> DataFrame:
+    """Read paged listings from the service, with retries, and land every answer; by default the recorded service answers."""
+    recorded = _recorded(_t(spark, tables_dir))
+    if listings is None:
+        listings = recorded.known_listings()
+    landed = service.land_listings(spark, listings, transport or recorded, out_root or work_folder(spark, "fetches"))
+    return landed.select("crawl_id", "ontology", "page", "attempt", "status", "backoff_s", "body")
+
+
+def lookup_parent_links(spark, tables_dir, transport: Transport | None = None, out_root=None) -> DataFrame:
+    """Look up every distinct parent link of the feed, with retries, and land the answers."""
+    t = _t(spark, tables_dir)
+    landed = service.land_lookups(spark, R.parent_link_urls(_valid(t)), transport or _recorded(t),
+                                  out_root or work_folder(spark, "fetches"))
+    return landed.select("url", "attempt", "status", "body")
+
+
+def repeat_failed_lookups(spark, tables_dir, transport: Transport | None = None, out_root=None) -> DataFrame:
+    """After a full load, look up again the links that never got an answer and add the edges it missed."""
+    t = _t(spark, tables_dir)
+    root = out_root or work_folder(spark, "loads")
+    loaded = _run(spark, tables_dir, "full", out_root=root)
+    store = load.Store.read(spark, loaded.version) if loaded.version else _store(t)
+    return service.repeat_lookups(spark, load.stage(R.parent_link_urls(_valid(t))), t.parent_responses, transport or _recorded(t),
+                                  store, root, history=t.run_history)
+
+
+def load_from_service(spark, tables_dir, transport: Transport | None = None, listings: DataFrame | None = None,
+                      run_ts=load.DEFAULT_RUN_TS, out_root=None) -> DataFrame:
+    """Incremental load straight from the service; returns the published hierarchy and which edges are new."""
+    t = _t(spark, tables_dir)
+    recorded = _recorded(t, run_ts)
+    loaded = service.load_from_service(spark, recorded.known_listings() if listings is None else listings, transport or recorded,
+                                       _store(t), out_root or work_folder(spark, "loads"), run_ts, t.run_history)
+    store = load.Store.read(spark, loaded.version) if loaded.version else _store(t)
+    return S.edges_since(store.terms, store.relationships, t.stored_relationships)
+
+
+def verify_published_store(spark, tables_dir, run_ts=load.DEFAULT_RUN_TS, out_root=None) -> DataFrame:
+    """Full load, then the verification counts over the published files, beside those from before."""
+    root = out_root or work_folder(spark, "loads")
+    _run(spark, tables_dir, "full", run_ts, out_root=root)
+    before = _store(_t(spark, tables_dir))
+    version = load.open_views(spark, root)
+    after = spark.sql(S.VERIFICATION_SQL.format(**{p: f"published_{p}" for p in load.STORE_PARTS})) if version else None
+    counted = spark.sql(S.VERIFICATION_SQL, **before.__dict__).withColumnRenamed("n", "n_before")
+    if after is None:
+        return counted.withColumn("n_after", F.col("n_before"))
+    return counted.join(after.withColumnRenamed("n", "n_after"), "check_name")
+
+
 def delete_terms_cascade(spark, tables_dir, out_root=None) -> DataFrame:
     """Delete requested terms with their synonyms, xrefs and edges; write the
     remaining tables and report rows before, deleted and after per table."""

@@ -45,6 +45,8 @@ DEFAULT_RUN_TS = "2026-07-01 00:00:00"
 MODES = ("full", "incremental", "test")
 EDGE_TYPE = "is_a"
 STORE_PARTS = ("terms", "synonyms", "relationships", "xrefs")
+#: Landed lookup responses, or a function that looks up the ``url``s of a load's links and lands the answers.
+Responses = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 @dataclass
@@ -134,14 +136,24 @@ def pages_upto(pages: DataFrame, pages_tbl: DataFrame, limit: int) -> DataFrame:
     return pages.where((F.col("crawl_id") < c) | ((F.col("crawl_id") == c) & (F.col("page") <= p)))
 
 
-def merge_terms(stored: DataFrame, latest: DataFrame, run_ts) -> DataFrame:
+def next_term_id(store: Store) -> int:
+    """One more than the largest term id that any stored row has or refers to.
+
+    Stored child rows may refer to terms that are gone; a new term must not inherit them.
+    """
+    ids = [store.terms.select("id"), store.synonyms.select("term_pk"), store.relationships.select("child_id"),
+           store.relationships.select("parent_id"), store.xrefs.select("term_pk")]
+    return max(next_id(df, df.columns[0]) for df in ids)
+
+
+def merge_terms(stored: DataFrame, latest: DataFrame, run_ts, start: int) -> DataFrame:
     """Upsert the latest record of each feed term into the stored terms.
 
     A full outer join on term_id with presence flags picks each side (a NULL
     description in the feed overwrites).  Matched rows keep id and created_at
     and get updated_at = run_ts whether or not they changed; unmatched stored
-    rows stay as they are; new terms get dense ids above the stored maximum,
-    rising with the feed position of their first record.
+    rows stay as they are; new terms get dense ids from ``start`` on, rising
+    with the feed position of their first record.
     """
     ts = run_timestamp(run_ts)
     s = stored.withColumn("_s", F.lit(True))
@@ -165,7 +177,6 @@ def merge_terms(stored: DataFrame, latest: DataFrame, run_ts) -> DataFrame:
     new = merged.where(~F.col("_stored")).drop("_stored", "id")
     new = new.select("*", F.col("first.crawl_id").alias("_c"), F.col("first.page").alias("_p"),
                      F.col("first.pos").alias("_q")).drop("first")
-    start = next_id(stored)
     new = assign_ids(new, ["_c", "_p", "_q"], start).drop("_c", "_p", "_q")
     return old.unionByName(new).select(*schemas.TERMS.fieldNames())
 
@@ -293,7 +304,7 @@ class Built:
 def build_store(state: FeedState, responses: DataFrame, store: Store, run_ts,
                 staged: bool = True) -> Built:
     """The store after merging a feed state: terms, then child rows, then the gate."""
-    terms = merge_terms(store.terms, state.latest, run_ts)
+    terms = merge_terms(store.terms, state.latest, run_ts, next_term_id(store))
     if staged:
         terms = stage(terms)
     pk = terms.select(F.col("id").alias("term_pk"), "term_id")
@@ -313,7 +324,7 @@ def build_store(state: FeedState, responses: DataFrame, store: Store, run_ts,
                  violations)
 
 
-def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str = "full",
+def plan_load(pages: DataFrame, responses: Responses, store: Store, mode: str = "full",
               run_ts=DEFAULT_RUN_TS, limit: int = 0, staged: bool = True) -> LoadPlan:
     """Define every frame of a load.  ``limit`` applies only in test mode."""
     if mode not in MODES:
@@ -332,6 +343,8 @@ def plan_load(pages: DataFrame, responses: DataFrame, store: Store, mode: str =
     classified = C.classify(fp, store.terms)
     active = classified.where(F.col("status") != "unchanged") if mode == "incremental" else classified
     state = FeedState.of(active)
+    if callable(responses):
+        responses = responses(state.links)
     built = build_store(state, responses, store, run_ts, staged)
     n_fetched = judged.select("crawl_id").agg(F.count(F.lit(1)).alias("terms_fetched"))
     n_invalid = rejected.agg(F.count(F.lit(1)).alias("terms_invalid"))
@@ -442,16 +455,12 @@ def publish(spark: SparkSession, built: Built, counts: dict, ledger: Ledger, exe
                       quarantine)
 
 
-def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], responses: DataFrame, store: Store,
-             out_root: str, mode: str = "full", run_ts=DEFAULT_RUN_TS, limit: int = 100,
-             history: DataFrame | None = None) -> LoadResult:
-    """Run one load and publish it under ``out_root`` when it passes the gate.
+def run_logged(spark: SparkSession, build: Callable[[str], tuple[Built, dict]], store: Store, out_root: str, mode: str,
+               run_ts=DEFAULT_RUN_TS, history: DataFrame | None = None) -> LoadResult:
+    """Publish what ``build`` returns (the tables and the run's counters) when it passes the gate.
 
-    Writes ``out_root/versions/<run>/{terms,synonyms,relationships,xrefs}``,
-    the quarantine ``out_root/rejected/<run>`` and ledger events in
-    ``out_root/ledger``.  ``pages`` may be a function that lands them first.  The run
-    starts at ``run_ts`` and is closed as much later as it took.  Returns the published terms, or the input terms when
-    the run failed.
+    ``build`` gets the folder for rejected records.  The run starts at ``run_ts`` and is
+    closed as much later as it took, also when it fails or is interrupted.
     """
     ledger = Ledger(spark, os.path.join(out_root, "ledger"), history)
     started, began = _as_datetime(run_ts), time.monotonic()
@@ -463,11 +472,7 @@ def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], re
     run = f"run-{execution_id}-{uuid.uuid4().hex[:8]}"
     quarantine = os.path.join(out_root, "rejected", run)
     try:
-        plan = plan_load(pages() if callable(pages) else pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
-        plan.rejected.write.mode("errorifexists").parquet(quarantine)
-        counts = plan.counts.first().asDict()
-        built = Built(plan.terms, plan.candidates, plan.resolved, plan.new_synonyms, plan.new_edges,
-                      plan.new_xrefs, plan.synonyms, plan.relationships, plan.xrefs, plan.violations)
+        built, counts = build(quarantine)
         return publish(spark, built, counts, ledger, execution_id, mode, started, clock, out_root, run,
                        store.terms, quarantine)
     except BaseException as exc:  # an interrupted run is closed too
@@ -476,6 +481,25 @@ def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], re
         raise
 
 
+def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], responses: Responses, store: Store,
+             out_root: str, mode: str = "full", run_ts=DEFAULT_RUN_TS, limit: int = 100,
+             history: DataFrame | None = None) -> LoadResult:
+    """Run one load and publish it under ``out_root`` when it passes the gate.
+
+    Writes ``out_root/versions/<run>/{terms,synonyms,relationships,xrefs}``,
+    the quarantine ``out_root/rejected/<run>`` and ledger events in
+    ``out_root/ledger``.  ``pages`` may be a function that lands them first.
+    Returns the published terms, or the input terms when the run failed.
+    """
+    def build(quarantine: str) -> tuple[Built, dict]:
+        plan = plan_load(pages() if callable(pages) else pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
+        plan.rejected.write.mode("errorifexists").parquet(quarantine)
+        return Built(plan.terms, plan.candidates, plan.resolved, plan.new_synonyms, plan.new_edges, plan.new_xrefs, plan.synonyms,
+                     plan.relationships, plan.xrefs, plan.violations), plan.counts.first().asDict()
+
+    return run_logged(spark, build, store, out_root, mode, run_ts, history)
+
+
 def run_monthly(spark: SparkSession, pages: DataFrame, responses: DataFrame, store: Store, out_root: str,
                 history: DataFrame | None = None) -> Store:
     """Incremental loads of each month's crawls, oldest first, each on the store published last.
@@ -507,6 +531,17 @@ def latest_version(spark: SparkSession, out_root: str) -> str | None:
     return os.path.join(root, names[0]) if names else None
 
 
+def open_views(spark: SparkSession, out_root: str) -> str | None:
+    """Offer the store published last to any SQL text, as the views published_terms, published_synonyms,
+    published_relationships and published_xrefs, and the ledger as run_events.  Returns the version's folder."""
+    Ledger(spark, os.path.join(out_root, "ledger")).events().createOrReplaceTempView("run_events")
+    version = latest_version(spark, out_root)
+    if version:
+        for part, df in Store.read(spark, version).__dict__.items():
+            df.createOrReplaceTempView(f"published_{part}")
+    return version
+
+
 def _fs_path(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -73,6 +73,22 @@ DELETE_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+LISTING_REPLIES = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("ontology", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+LOOKUP_REPLIES = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Landed input tables and store tables, by the name they are stored under.
 TABLES = {
     "term_pages": TERM_PAGES,
@@ -83,4 +99,6 @@ TABLES = {
     "stored_xrefs": XREFS,
     "run_history": RUN_EVENTS,
     "delete_requests": DELETE_REQUESTS,
+    "listing_replies": LISTING_REPLIES,
+    "lookup_replies": LOOKUP_REPLIES,
 }

@@ -48,7 +48,10 @@ def test_full_load_publishes_and_keeps_ids(spark, tables, first_load):
     for tid, (i, created) in before.items():
         assert after[tid]["id"] == i and after[tid]["created_at"] == created
     new_ids = sorted(r["id"] for tid, r in after.items() if tid not in before)
-    top = max(i for i, _ in before.values())
+    # Child rows that refer to terms that are gone keep their ids from new terms.
+    child = out.stored_relationships.select(F.greatest(F.max("child_id"), F.max("parent_id"))).first()[0]
+    top = max(*(i for i, _ in before.values()), child, *(
+        df.agg(F.max("term_pk")).first()[0] for df in (out.stored_synonyms, out.stored_xrefs)))
     assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
     state = {r["status"] for r in spark.read.parquet(os.path.join(root, "ledger")).collect()}
     assert state == {"running", "success"}
@@ -144,14 +147,15 @@ def test_stream_in_pieces_with_restart_equals_batch(spark, tables, first_load, t
         assert rows(getattr(streamed, part), key) == rows(getattr(published, part), key)
 
 
-def test_run_closes_later_and_keeps_the_whole_error(spark, tables, tmp_path):
+@pytest.mark.parametrize("error, message", [(RuntimeError("x" * 5000), "x" * 5000), (KeyboardInterrupt(), "Interrupted by user")])
+def test_broken_run_closes_later_and_keeps_the_reason(spark, tables, tmp_path, error, message):
     root = str(tmp_path)
 
     def broken():
-        raise KeyboardInterrupt("x" * 5000)
+        raise error
 
-    with pytest.raises(KeyboardInterrupt):
+    with pytest.raises(type(error)):
         load.run_load(spark, broken, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
     closing = [e for e in spark.read.parquet(os.path.join(root, "ledger")).collect() if e["status"] == "failed"]
-    assert len(closing) == 1 and closing[0]["error_message"] == "x" * 5000
+    assert len(closing) == 1 and closing[0]["error_message"] == message
     assert closing[0]["completed_at"] > closing[0]["started_at"]
