@@ -39,6 +39,7 @@ from termweave.operators import feed
 from termweave.operators import records as R
 from termweave.operators.integrity import touched_violations
 from termweave.operators.keys import assign_ids, next_id
+from termweave.operators.limit import find_boundary, pages_upto, records_upto
 from termweave.session import ensure_checkpoint_dir
 
 DEFAULT_RUN_TS = "2026-07-01 00:00:00"
@@ -93,49 +94,6 @@ def run_timestamp(run_ts) -> F.Column:
     return F.lit(run_ts).cast("timestamp_ntz")
 
 
-def limit_records(records: DataFrame, pages_tbl: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` term records in feed order, counted before validation."""
-    if not limit:
-        return records
-    from pyspark.sql import Window
-    ends = feed.feed_ends(pages_tbl).select("crawl_id", "feed_pages")
-    fed = (pages_tbl.join(ends, "crawl_id")
-           .where((F.col("page") >= 0) & (F.col("page") < F.col("feed_pages")) & (F.col("n_records") > 0))
-           .select("crawl_id", "page", "n_records"))
-    # At most `limit` pages can be needed, each holding at least one record.
-    first = fed.orderBy("crawl_id", "page").limit(limit)
-    w = Window.orderBy("crawl_id", "page").rowsBetween(Window.unboundedPreceding, -1)
-    starts = first.select("crawl_id", "page",
-                          F.coalesce(F.sum("n_records").over(w), F.lit(0)).alias("offset"))
-    starts = starts.where(F.col("offset") < limit)
-    per_page = Window.partitionBy("crawl_id", "page").orderBy("pos")
-    ranked = (records.join(F.broadcast(starts), ["crawl_id", "page"])
-              .withColumn("seq", F.col("offset") + F.row_number().over(per_page) - 1))
-    return ranked.where(F.col("seq") < limit).drop("offset", "seq")
-
-
-def pages_upto(pages: DataFrame, pages_tbl: DataFrame, limit: int) -> DataFrame:
-    """Landed pages restricted, by a filter the Parquet scan can use, to those at
-    or before the last page the first ``limit`` records need."""
-    if not limit:
-        return pages
-    ends = feed.feed_ends(pages_tbl).select("crawl_id", "feed_pages")
-    fed = (pages_tbl.join(ends, "crawl_id")
-           .where((F.col("page") >= 0) & (F.col("page") < F.col("feed_pages")) & (F.col("n_records") > 0))
-           .select("crawl_id", "page", "n_records"))
-    first = fed.orderBy("crawl_id", "page").limit(limit).collect()
-    taken, last = 0, None
-    for row in first:
-        last = row
-        taken += row["n_records"]
-        if taken >= limit:
-            break
-    if last is None:
-        return pages.where(F.lit(False))
-    c, p = last["crawl_id"], last["page"]
-    return pages.where((F.col("crawl_id") < c) | ((F.col("crawl_id") == c) & (F.col("page") <= p)))
-
-
 def next_term_id(store: Store) -> int:
     """One more than the largest term id that any stored row has or refers to.
 
@@ -329,13 +287,10 @@ def plan_load(pages: DataFrame, responses: Responses, store: Store, mode: str =
     """Define every frame of a load.  ``limit`` applies only in test mode."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    limit = limit if mode == "test" else 0
-    tbl = feed.page_table(pages)
-    if limit:
-        pages = pages_upto(pages, tbl, limit)
-        tbl = feed.page_table(pages)
-    records = feed.term_records(pages)
-    records = limit_records(records, tbl, limit)
+    boundary = find_boundary(pages, limit) if limit and mode == "test" else None
+    records = feed.term_records(pages_upto(pages, boundary) if boundary else pages)
+    if boundary:
+        records = records_upto(records, boundary)
     judged = R.with_fingerprint(R.judged_terms(records).drop("term"))
     if staged:
         judged = stage(judged)

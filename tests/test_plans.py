@@ -2,7 +2,9 @@
 
 import pytest
 
+from termweave.operators import limit
 from termweave.plans import catalog
+from termweave.sources.tables import Tables
 
 from .conftest import data_dir
 
@@ -36,12 +38,7 @@ def test_report_scans_are_pruned(spark):
             assert "description" not in line.split("]")[0] and "content_hash" not in line.split("]")[0]
 
 
-def test_test_mode_stops_reading_at_the_needed_pages(spark):
-    from termweave.operators import feed
-    from termweave.plans import load
-    from termweave.sources.tables import Tables
-    pages = Tables(spark, data_dir("sf0.001")).term_pages
-    cut = load.pages_upto(pages, feed.page_table(pages), 25)
-    text = cut._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+def test_test_mode_filters_the_scan(spark):
+    cut = limit.pages_upto(Tables(spark, data_dir("sf0.001")).term_pages, limit.Boundary(3, 1, 5))
+    scan = [line for line in plan_text(cut).splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters" in scan and "crawl_id" in scan.split("PushedFilters")[1]
