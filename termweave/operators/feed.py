@@ -136,7 +136,11 @@ def term_records(pages: DataFrame) -> DataFrame:
     ends = feed_ends(page_table(pages), page_stats(pages)).select("crawl_id", "ontology", "feed_pages")
     used = used_pages(pages).where(F.col("good")).select("crawl_id", "page", "terms")
     fed = used.join(ends, "crawl_id")
-    fed = fed.where((F.col("page") >= 0) & (F.col("page") < F.col("feed_pages")))
+    return records_of(fed.where((F.col("page") >= 0) & (F.col("page") < F.col("feed_pages"))))
+
+
+def records_of(fed: DataFrame) -> DataFrame:
+    """The term records of pages given by crawl_id, ontology, page and terms."""
     recs = fed.select("crawl_id", "ontology", "page", F.posexplode("terms").alias("pos", "term"))
     recs = recs.where(J.is_object(F.col("term")))
     return recs.select(

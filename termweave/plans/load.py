@@ -241,8 +241,14 @@ class FeedState:
         return FeedState(R.latest_term_records(active), R.feed_synonyms(active),
                          R.link_state(active), R.xref_state(active))
 
-    def staged(self) -> "FeedState":
-        return FeedState(*[stage(df) for df in (self.latest, self.synonyms, self.links, self.xref_lists)])
+    def merged(self) -> "FeedState":
+        """One row per key from several states put together: the greatest position wins."""
+        at = F.struct(*(F.col(f"r.{c}") for c in feed.FEED_ORDER))
+        latest = self.latest.groupBy("term_id").agg(
+            F.max_by("r", at).alias("r"), F.sum("n_records").alias("n_records"), F.min("first").alias("first"))
+        links = self.links.groupBy("iri").agg(F.max_by(F.struct("term_id", "url", "at"), "at").alias("r")).select("iri", "r.*")
+        lists = self.xref_lists.groupBy("term_id").agg(F.max_by(F.struct("ids", "at"), "at").alias("r")).select("term_id", "r.*")
+        return FeedState(latest, self.synonyms.distinct(), links, lists)
 
 
 @dataclass

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from termweave.operators import integrity as I
 from termweave.plans import catalog, load
 from termweave.sources.tables import Tables
-from termweave.streaming.ingest import ingest_stream
+from termweave.streaming import state
+from termweave.streaming.ingest import ingest_stream, merged_so_far
 
 from .conftest import data_dir
 
@@ -125,28 +126,58 @@ def test_cascade_delete_leaves_no_references(spark, tables, tmp_path):
     assert got["stored_terms"]["rows_deleted"] == len(gone)
 
 
-def test_stream_in_pieces_with_restart_equals_batch(spark, tables, first_load, tmp_path):
-    # Land the pages as three files in landing order; stream two, stop, then the third.
-    src = os.path.join(str(tmp_path), "landing")
-    os.makedirs(src)
-    table = pq.read_table(os.path.join(data_dir("sf0.001"), "term_pages.parquet")).sort_by("fetched_at")
-    n = table.num_rows
-    cuts = [0, n // 3, 2 * n // 3, n]
-    root = os.path.join(str(tmp_path), "out")
-    for i in range(3):
-        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(src, f"part-{i}.parquet"))
-        if i == 0:
-            continue
-        res = ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
-    _, batch = first_load
-    streamed = load.Store.read(spark, res.version)
-    published = load.Store.read(spark, batch.version)
+def _land(name, folder, pieces):
+    """Write term_pages as several files in landing order."""
+    table = pq.read_table(os.path.join(data_dir(name), "term_pages.parquet")).sort_by("fetched_at")
+    os.makedirs(folder)
+    cuts = [i * table.num_rows // pieces for i in range(pieces + 1)]
+    for i in range(pieces):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (i + 1, i + 1))
+
+
+def _same_store(spark, streamed, batch):
+    streamed, published = (load.Store.read(spark, res.version) for res in (streamed, batch))
     assert rows(streamed.terms) == rows(published.terms)
     for part, key in (("synonyms", ["term_pk", "synonym"]), ("relationships", ["child_id", "parent_id"]),
                       ("xrefs", ["term_pk", "mesh_id"])):
         assert rows(getattr(streamed, part), key) == rows(getattr(published, part), key)
 
 
+def test_stream_merges_early_restarts_and_equals_batch(spark, tables, first_load, tmp_path, monkeypatch):
+    src, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land("sf0.001", src, 4)
+    write, broken = state.write_version, []
+
+    def write_until_cut_off(df, folder, batch_id):
+        # The third batch breaks off after it has written its first parts.
+        if batch_id == 2 and folder.endswith("synonyms") and not broken:
+            broken.append(batch_id)
+            raise RuntimeError("cut off")
+        write(df, folder, batch_id)
+
+    monkeypatch.setattr(state, "write_version", write_until_cut_off)
+    with pytest.raises(Exception, match="cut off"):
+        ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
+    early = merged_so_far(spark, root, tables.stored_terms)
+    fed = catalog.latest_term_records(spark, data_dir("sf0.001"))
+    assert 0 < early.latest.count() < fed.count() and early.synonyms.count() > 0
+    res = ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
+    _same_store(spark, res, first_load[1])
+    assert res.counts == first_load[1].counts
+
+
+@pytest.mark.parametrize("name", ["odd"])
+def test_incremental_stream_equals_batch(spark, name, tmp_path):
+    t = Tables(spark, data_dir(name))
+    _land(name, str(tmp_path / "landing"), 5)
+    batch = load.run_load(spark, t.term_pages, t.parent_responses, store_of(t), str(tmp_path / "batch"), "incremental", RUN_TS)
+    res = ingest_stream(spark, str(tmp_path / "landing"), t.parent_responses, store_of(t), str(tmp_path / "out"), "incremental", RUN_TS)
+    assert res.status == batch.status and res.counts == batch.counts
+    if batch.version:
+        _same_store(spark, res, batch)
+
+
 @pytest.mark.parametrize("error, message", [(RuntimeError("x" * 5000), "x" * 5000), (KeyboardInterrupt(), "Interrupted by user")])
 def test_broken_run_closes_later_and_keeps_the_reason(spark, tables, tmp_path, error, message):
     root = str(tmp_path)
