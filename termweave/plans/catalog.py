@@ -19,10 +19,11 @@ from termweave.operators import feed
 from termweave.operators import hierarchy as H
 from termweave.operators import integrity as I
 from termweave.operators import ledger as L
+from termweave.operators import names as N
 from termweave.operators import records as R
 from termweave.operators import store as S
 from termweave.plans import load, service
-from termweave.session import work_folder
+from termweave.session import ensure_checkpoint_dir, work_folder
 from termweave.sources.service import Recorded, Transport
 from termweave.sources.tables import Tables
 
@@ -381,6 +382,19 @@ def orphan_relationships(spark, tables_dir) -> DataFrame:
     return S.orphan_relationships(t.stored_terms, t.stored_relationships)
 
 
+def description_mentions(spark, tables_dir) -> DataFrame:
+    """Names of other terms in each term's description."""
+    t = _t(spark, tables_dir)
+    return N.description_mentions(t.stored_terms, t.stored_synonyms)
+
+
+def mesh_pair_similarity(spark, tables_dir) -> DataFrame:
+    """How closely terms that share a MeSH id are related in the hierarchy."""
+    t = _t(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    return H.mesh_pair_similarity(t.stored_terms, t.stored_relationships, t.stored_xrefs)
+
+
 def edge_labels(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     return S.edge_labels(t.stored_terms, t.stored_relationships)
