@@ -7,9 +7,11 @@ rarest shingles of each set: linked sets share one of those.  The size that part
 small from large is where the measured cost of the two is least.  A set with more
 than a fifth of its shingles to itself can have no link and is listed nowhere.
 
-Within a list not all pairs are compared.  Everyone is first compared with the
-member that has the fewest shingles to itself, which is likely the original; links found join classes into groups, and only pairs that still lie in
-different groups are compared after that.  No link between groups is lost.
+Within a list not all pairs are compared.  Everyone is first compared with the member
+that has the fewest shingles to itself, which is likely the original, and links found join
+classes into groups.  Members still apart are then told apart by the shingles in which they
+differ from the original, so that a crowd of texts just too different costs few comparisons.
+No link between groups is lost.
 """
 
 from collections.abc import Iterator
@@ -209,6 +211,45 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _by_differences(still: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links to the centres of lists, and the pairs of members that may be linked besides.
+
+    Sets that differ little from the centre of their list have most shingles in common, linked
+    or not, so shared shingles don't tell them apart.  What tells is in which shingles they
+    differ from the centre: two sets differ from each other in the shingles that only one of
+    these differences has.  Linked sets differ in a ninth of their joint size at most.  So
+    either both are linked to the centre, or their differences have shingles in common, and
+    one of these is among the rarest of both.  Lists with the same centre are one list here.
+    """
+    centres = still.groupBy("key").agg(F.min_by("class", F.struct("own", F.xxhash64("class"))).alias("centre"))
+    members = still.join(centres, "key").select("centre", "class", "root").distinct()
+    differences = (members.join(sets.select("class", "shingles"), "class")
+                   .join(sets.select(F.col("class").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+                   .select("centre", "class", "root", F.size("shingles").alias("n"), F.size("of_centre").alias("n_centre"),
+                           F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles")).alias("differs"))
+                   .withColumn("far", 9 * F.size("differs") - F.col("n")).checkpoint())
+    direct = differences.where("class <> centre and far <= n_centre").select(*_ordered("class", "centre"))
+
+    each = differences.where("class <> centre").select("centre", "class", F.explode("differs").alias("shingle"))
+    times = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    shared = each.join(times, ["centre", "shingle"]).groupBy("centre", "class").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    nearest = differences.where("class <> centre").groupBy("centre").agg(F.min("far").alias("nearest"))
+    # Differences of x and y have (far_x + far_y) / 18 shingles in common or more, and the farther one is not linked to the centre.
+    least = lambda far: F.greatest(F.lit(1), F.ceil(far / 18))
+    listed = (differences.join(shared, ["centre", "class"]).join(nearest, "centre").select(
+        "centre", "class", "root", "far",
+        (F.size("shared") - least(F.col("far") + F.greatest("far", "n_centre")) + 1).alias("as_nearer"),
+        F.when(F.col("far") > F.col("n_centre"), F.size("shared") - least(F.col("far") + F.col("nearest")) + 1).otherwise(0).alias("as_farther"),
+        F.size("shared").alias("size"), F.posexplode("shared").alias("place", "s"))
+        .where("place < greatest(as_nearer, as_farther)")
+        .select("centre", "class", "root", "far", "as_nearer", "as_farther", "place", "s.shingle", (F.col("size") - F.col("place")).alias("rest")))
+    nearer = listed.where("place < as_nearer").select("centre", "shingle", *(F.col(c).alias(f"_{c}") for c in ("class", "root", "far", "rest")))
+    pairs = (listed.where("place < as_farther").join(nearer, ["centre", "shingle"])
+             .where("root <> _root and (_far < far or _far = far and _class < class) and far + _far <= 18 * least(rest, _rest)").select(*_ordered("class", "_class")).distinct())
+    return direct, pairs
+
+
 def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
     """``node``, ``root`` of all classes that are linked."""
     groups, turn, left = None, 0, None
@@ -235,10 +276,8 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
             if not count:
                 return groups
             if count <= 20 * size or left is not None and count > 0.7 * left:
-                small = still.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
-                against = (still.join(small, "key").where("root <> _root and _n <= n").where(possible)
-                           .select(*_ordered("class", "_class")).distinct())
-                return connected_components(_similar(against, sets).union(groups))
+                direct, against = _by_differences(still, sets)
+                return connected_components(_similar(against, sets).union(direct).union(groups))
             left = count
         found = _similar(against, sets).checkpoint()
         # What is grouped already goes in as stars, so that only new links take rounds.
