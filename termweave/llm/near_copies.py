@@ -32,6 +32,8 @@ from termweave.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 #: Sets above this size are never joined by their subsets.
 LARGEST_SMALL = 24
+#: A list in which more sets than this are open to larger ones is not compared pair by pair.
+CROWD = 16
 #: Slots of the table of frequent shingles, whatever the size of the corpus.
 SLOTS = 1 << 18
 #: Bytes sent of a shingle's hash to learn whether others have it; equal ones only propose.
@@ -276,8 +278,13 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
             if not count:
                 return groups
             if count <= 20 * size or left is not None and count > 0.7 * left:
-                direct, against = _by_differences(still, sets)
-                return connected_components(_similar(against, sets).union(direct).union(groups))
+                crowded = still.groupBy("key").agg(F.count_if("open").alias("o")).where(f"o > {CROWD}").select("key")
+                few = still.join(crowded, "key", "left_anti")
+                small = few.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
+                against = (few.join(small, "key").where("root <> _root and _n <= n").where(possible)
+                           .select(*_ordered("class", "_class")).distinct())
+                direct, apart = _by_differences(still.join(crowded, "key", "left_semi"), sets)
+                return connected_components(_similar(against.union(apart).distinct(), sets).union(direct).union(groups))
             left = count
         found = _similar(against, sets).checkpoint()
         # What is grouped already goes in as stars, so that only new links take rounds.
