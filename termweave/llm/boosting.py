@@ -2,7 +2,7 @@
 
 import numpy as np
 
-DEPTH = 3
+DEPTH = 4
 TREES = 40
 RATE = 0.3
 BINS = 16
@@ -24,17 +24,17 @@ class BoostedTrees:
     def _grow(self, binned: np.ndarray, limits: list, slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
         node = np.zeros(len(slope), np.int64)
         features, cuts = np.zeros(2 ** DEPTH - 1, np.int64), np.full(2 ** DEPTH - 1, np.inf)
+        width = BINS * binned.shape[1]
         for place in range(2 ** DEPTH - 1):
             here = np.flatnonzero(node == place)
-            best = 1e-6
-            for f, lim in enumerate(limits):
-                g = np.cumsum(np.bincount(binned[here, f], slope[here], len(lim) + 1))
-                h = np.cumsum(np.bincount(binned[here, f], weight[here], len(lim) + 1))
-                gain = g ** 2 / (h + 1) + (g[-1] - g) ** 2 / (h[-1] - h + 1) - g[-1] ** 2 / (h[-1] + 1)
-                k = int(np.argmax(gain[:-1])) if len(lim) else 0
-                if len(lim) and gain[k] > best:
-                    best, features[place], cuts[place] = gain[k], f, lim[k]
-                    right = binned[here, f] > k
+            cells = (binned[here] + np.arange(0, width, BINS)).ravel()
+            g, h = (np.cumsum(np.bincount(cells, np.repeat(w[here], binned.shape[1]), width).reshape(-1, BINS), axis=1)
+                    for w in (slope, weight))
+            gain = g ** 2 / (h + 1) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + 1) - g[:, -1:] ** 2 / (h[:, -1:] + 1)
+            f, k = np.unravel_index(np.argmax(gain[:, :-1]), gain[:, :-1].shape)
+            best = gain[f, k] if k < len(limits[f]) else 0.0
+            if best > 1e-6:
+                features[place], cuts[place], right = f, limits[f][k], binned[here, f] > k
             node[here] = 2 * place + 1 + (right if best > 1e-6 else 0)
         leaf = node - (2 ** DEPTH - 1)
         values = RATE * np.bincount(leaf, slope, 2 ** DEPTH) / (np.bincount(leaf, weight, 2 ** DEPTH) + 1)

@@ -18,11 +18,13 @@ from termweave.llm.boosting import BoostedTrees
 from termweave.llm.packed import to_batches
 
 #: Pages made up to train on: the bound of the labelled sample.
-TRAINING_PAGES = 400
+TRAINING_PAGES = 600
 PAGES_AT_ONCE = 64
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
+#: Elements that hold whole parts of a page.
+REGIONS = set("body div section article main header footer aside nav form".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.  Of these only an svg may close itself.
 SILENT = "script|style|template|noscript|textarea|select|title|svg|iframe|object|button"
@@ -42,16 +44,23 @@ HINTS = {
     "share": "share sharing social follow tags meta",
     "main": "article main content post entry story body text prose",
 }
+#: Names that say nothing about what an element holds.
+PLAIN_NAMES = "wrap inner row col block x1 region unit page-box outer grid"
 _HINT_OF = {word: i for i, words in enumerate(HINTS.values()) for word in words.split()}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     rf"|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+#: Parts of names that tell what lies beside or around the text, not in the element.
+_BESIDE = re.compile(r"\b(?:with|has|no|without|show|hide)[-_][a-z]+", re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def read_nodes(page: str) -> list[list]:
-    """Nodes in page order as [parent, tag, hint bits, text, characters in links]; runs of text have the tag ''."""
+    """Nodes in page order as [parent, tag, hint bits, text, characters in links]; runs of text have the tag ''.
+
+    The hint of a tag's own name lies len(HINTS) bits above those of its attributes.
+    """
     nodes = [[-1, "html", 0, "", 0]]
     stack, open_tags, run, linked, links = [0], {"html": 1}, [], 0, 0
 
@@ -96,10 +105,12 @@ def read_nodes(page: str) -> list[list]:
                 close(other)
         if tag in VOID or tag == "html":
             continue
-        hints = 0
-        for word in [tag, *re.findall(r"[a-z]+", " ".join("".join(a) for a in _ATTRIBUTE.findall(attributes)).lower())]:
-            if word in _HINT_OF:
-                hints |= 1 << _HINT_OF[word]
+        hints = 1 << _HINT_OF[tag] + len(HINTS) if tag in _HINT_OF and tag != "body" else 0
+        if attributes and tag != "body":
+            names = " ".join("".join(a) for a in _ATTRIBUTE.findall(attributes)).lower()
+            for word in re.findall(r"[a-z]+", _BESIDE.sub(" ", names)):
+                if word in _HINT_OF:
+                    hints |= 1 << _HINT_OF[word]
         nodes.append([stack[-1], tag, hints, "", 0])
         stack.append(len(nodes) - 1)
         open_tags[tag] = open_tags.get(tag, 0) + 1
@@ -127,17 +138,21 @@ def features(nodes: list[list]) -> np.ndarray:
     for i in range(n - 1, 0, -1):
         for sums in (chars, linked, inner, stops):
             sums[parent[i]] += sums[i]
-    depth, above, children, place = [0] * n, [0] * n, [0] * n, [0] * n
+    depth, above, children, place, around, titled = ([0] * n for _ in range(6))
     for i in range(1, n):
         p = parent[i]
+        around[i] = i if nodes[i][1] in REGIONS else around[p]
+        titled[around[i]] |= nodes[i][1] == "h1"
         depth[i], above[i], place[i] = depth[p] + 1, above[p] | nodes[i][2], children[p]
         children[p] += 1
     size, total = np.array(chars, float), max(1, chars[0])
+    around = np.array(around)
     siblings = np.array([children[p] if p >= 0 else 1 for p in parent])
     tags = [node[1] or nodes[node[0]][1] for node in nodes]
-    bit = np.arange(len(HINTS))
+    in_links, bit = np.array(linked) / np.maximum(size, 1), np.arange(2 * len(HINTS))
     return np.column_stack([
-        size, size / total, np.array(linked) / np.maximum(size, 1), size / np.array(inner), np.array(stops) / np.maximum(size, 1),
+        size, size / total, in_links, size / np.array(inner), np.array(stops) / np.maximum(size, 1),
+        size[around], size[around] / total, in_links[around], np.array(titled)[around],
         depth, siblings, np.array(place) / siblings, children, [t == "p" for t in tags], [t in ("li", "td") for t in tags],
         [len(t) == 2 and t[0] == "h" and t[1].isdigit() for t in tags], [node[1] == "" for node in nodes],
         (np.array([node[2] for node in nodes])[:, None] >> bit) & 1, (np.array(above)[:, None] >> bit) & 1]).astype(float)
@@ -171,8 +186,35 @@ def made_up_page(rng: np.random.Generator) -> str:
         return "<ul>" + "".join(f'<li><a href="/x">{words(some(1, 4))}</a></li>' for _ in range(n)) + "</ul>"
 
     def element(tag: str, names: str, inner: str) -> str:
+        """A plain tag needs a name that tells what it is; sometimes one of the main text stands beside it."""
+        if tag not in ("div", "section"):
+            return f"<{tag}>{inner}</{tag}>"
         name = pick(*names.split())
-        return f"<{tag}>{inner}</{tag}>" if tag not in ("div", "section") else f'<{tag} {pick("class", "id")}="{name}">{inner}</{tag}>'
+        name = pick(name, name, name, f"{name}-{pick(*HINTS['main'].split())}", f"{pick(*PLAIN_NAMES.split())} {name}")
+        return f'<{tag} {pick("class", "id")}="{name}">{inner}</{tag}>'
+
+    def main_element(inner: str) -> str:
+        """Names of the main text may be missing, tell nothing, or hold words that elsewhere tell of other things."""
+        name, other = pick(*HINTS["main"].split()), pick(*" ".join(HINTS.values()).split())
+        tag = pick("article", "article", "main", "div", "div", "section", "")
+        if not tag:
+            return inner
+        names = [name, name, f"{other}-{name}", f"{name} {other}", pick(*PLAIN_NAMES.split())] + ["", f"{other}-x"] * (tag in ("article", "main"))
+        return f'<{tag} {pick("class", "id")}="{pick(*names)}">{inner}</{tag}>'
+
+    def prose(n: int) -> str:
+        """Words of the main text, some of them in links."""
+        kind = rng.random()
+        if kind < 0.6:
+            return words(n, True)
+        if kind < 0.7:
+            return f'<a href="/x">{words(min(n, 6), True)}</a> ' + words(max(0, n - 6), True)
+        return " ".join(words(some(1, 12), True) + f' <a href="/x">{words(some(1, 4), True)}</a>' for _ in range(1 + n // 9))
+
+    def table() -> str:
+        width = some(2, 5)
+        rows = ["".join(f"<td>{words(some(1, 5), True)}</td>" for _ in range(width)) for _ in range(some(2, 7))]
+        return "<table><tr>" + "".join(f"<th>{words(1, True)}</th>" for _ in range(width)) + "</tr><tr>" + "</tr><tr>".join(rows) + "</tr></table>"
 
     extras = [
         lambda: element(pick("nav", "div"), HINTS["menu"], links(some(3, 12))),
@@ -182,26 +224,40 @@ def made_up_page(rng: np.random.Generator) -> str:
         lambda: element("div", HINTS["notice"], f"<p>{words(some(5, 50))}</p>"),
         lambda: element(pick("form", "div"), HINTS["form"], f"<label>{words(2)}</label><input><p>{words(some(3, 30))}</p>"),
     ]
+
+    def comments() -> str:
+        tag = pick("div", "li", 'article class="comment"')
+        each = [f"<{tag}><b>{words(1)}</b><p>{words(some(4, 80))}</p></{tag.split()[0]}>" for _ in range(some(1, 7))]
+        return element(pick("section", "div"), HINTS["comments"], "".join(each))
+
     after = [
-        lambda: element(pick("section", "div"), HINTS["comments"], "".join(f"<div><b>{words(1)}</b><p>{words(some(4, 80))}</p></div>" for _ in range(some(1, 7)))),
+        comments,
         lambda: element(pick("footer", "div"), HINTS["footer"], pick("", "&copy; ") + words(some(2, 40)) + links(some(0, 4))),
         lambda: element("div", HINTS["share"], links(some(2, 5))),
     ]
-    inside = [f"<h1>{words(some(1, 12), True)}</h1>"] * (rng.random() < 0.9)
-    for _ in range(some(0, 14)):
-        kind = rng.random()
-        inside.append(f"<p>{words(some(1, 140), True)}</p>" if kind < 0.8 else f"<h2>{words(some(1, 7), True)}</h2>" if kind < 0.88 else
-                      "<ul>" + "".join(f"<li>{words(some(2, 25), True)}</li>" for _ in range(some(2, 6))) + "</ul>" if kind < 0.94 else
-                      f"<blockquote>{words(some(5, 50), True)}</blockquote>" if kind < 0.97 else pick(*(e() for e in extras[3:])))
+    parts = [
+        lambda: f"<p>{prose(some(1, 140))}</p>", lambda: f"<h2>{words(some(1, 7), True)}</h2>",
+        lambda: f"<{(t := pick('ul', 'ol'))}>" + "".join(f"<li>{prose(some(2, 25))}</li>" for _ in range(some(2, 6))) + f"</{t}>",
+        lambda: f"<blockquote>{prose(some(5, 50))}</blockquote>", table, lambda: f"<pre>{words(some(2, 60), True)}</pre>",
+        lambda: f"<figure><img src='x'><figcaption>{words(some(2, 20), True)}</figcaption></figure>",
+        lambda: "<dl>" + "".join(f"<dt>{words(1, True)}</dt><dd>{words(some(2, 20), True)}</dd>" for _ in range(some(1, 5))) + "</dl>",
+        lambda: f'<div class="{pick(*PLAIN_NAMES.split())}"><p>{prose(some(5, 90))}</p></div>', lambda: pick(*extras[3:])(),
+    ]
+    chances = [0.7, 0.08, 0.05, 0.02, 0.03, 0.02, 0.02, 0.02, 0.03, 0.03]
+    title = f"<h1>{words(some(1, 12), True)}</h1>"
+    inside = [pick(title, title, f"<header>{title}</header>", f"<header>{title}<p>{words(some(2, 20), True)}</p></header>")] * (rng.random() < 0.9)
+    inside += [parts[i]() for i in rng.choice(len(parts), some(0, 14), p=chances)]
     inside = inside or [f"<p>{words(some(1, 140), True)}</p>"]
     if rng.random() < 0.15:
         inside.append(after[0]())
-    main = element(pick("article", "article", "main", "div"), HINTS["main"], "".join(inside))
+    main = main_element("".join(inside))
     first = [e() for e in extras if rng.random() < 0.45]
     last = [e() for e in (*extras[2:], *after) if rng.random() < 0.4]
     rng.shuffle(first)
     body = "".join(first) + main + "".join(last)
-    return f"<html><body>{f'<div>{body}</div>' if rng.random() < 0.3 else body}</body></html>"
+    if rng.random() < 0.3:
+        body = f'<div class="{pick(*PLAIN_NAMES.split())}">{body}</div>'
+    return f"<html><body>{body}</body></html>"
 
 
 def train_model(pages: int = TRAINING_PAGES, seed: int = 5) -> BoostedTrees:
