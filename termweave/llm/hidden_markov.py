@@ -26,6 +26,12 @@ FREQUENT = 4096
 GROUPS = 64
 END = FREQUENT
 SYMBOLS = FREQUENT + 1 + GROUPS
+#: Columns that tell documents apart.
+KEYS = ("_id", "_tag", "doc_id", "held_out")
+KEY_FIELDS = [("_id", pa.int64()), ("_tag", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_())]
+KEY_TYPES = "_id long, _tag int, doc_id long, held_out boolean"
+#: Words of the corpus per bucket of codes; the number of buckets grows with the corpus.
+BUCKET_WORDS = 4_000_000
 #: Words and positions that a task handles at once.
 CHUNK_WORDS = 1_000_000
 LATTICE = 200_000
@@ -42,42 +48,72 @@ class _Codes(dict):
         return code
 
 
-def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[np.ndarray]]]:
-    """Chunks of documents: their columns _id, _tag, doc_id, held_out, and the codes of their words."""
-    codes, rows, parts, n = _Codes(), [], [], 0
+def code_words(docs: DataFrame) -> DataFrame:
+    """Each text as the codes of its distinct words and, per word, the place of its code among them."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        codes = _Codes()
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in KEYS))
+            for text, key in zip(batch.column("text"), keys):
+                words = split_words(text.as_py(), lower=True)
+                distinct, places = np.unique(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), return_inverse=True)
+                yield *key, len(words), distinct.tobytes(), places.astype(_place_type(len(distinct))).tobytes()
+
+    schema = pa.schema([*KEY_FIELDS, ("n_words", pa.int64()), ("codes", pa.binary()), ("places", pa.binary())])
+    return docs.mapInArrow(lambda b: to_batches(rows(b), schema, 1000), f"{KEY_TYPES}, n_words long, codes binary, places binary")
+
+
+def _place_type(distinct: int) -> type:
+    return np.uint16 if distinct <= 1 << 16 else np.uint32
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[np.ndarray], list[np.ndarray]]]:
+    """Chunks of coded texts: their keys, the codes of their distinct words, and the places of all words among these."""
+    rows, codes, places, n = [], [], [], 0
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("_id", "_tag", "doc_id", "held_out")]
-        for text, row in zip(batch.column("text"), zip(*columns)):
-            words = split_words(text.as_py(), lower=True)
-            parts.append(np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)))
+        columns = [batch.column(c).to_pylist() for c in KEYS]
+        for own, at, row in zip(batch.column("codes"), batch.column("places"), zip(*columns)):
             rows.append(row)
-            n += len(words)
+            codes.append(np.frombuffer(own.as_py(), np.uint64))
+            places.append(np.frombuffer(at.as_py(), _place_type(len(codes[-1]))))
+            n += len(places[-1])
             if n >= CHUNK_WORDS:
-                yield rows, parts
-                rows, parts, n = [], [], 0
+                yield rows, codes, places
+                rows, codes, places, n = [], [], [], 0
     if rows:
-        yield rows, parts
+        yield rows, codes, places
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted codes of at most FREQUENT words, among them all with more than 4 in 2 * FREQUENT occurrences.
+def _times(codes: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
+    """How often each distinct word occurs in its text, for joined texts."""
+    return np.concatenate([np.bincount(at, minlength=len(own)) for own, at in zip(codes, places)])
 
-    A chunk reports the words that make up more than 1 in 2 * FREQUENT of it, so what it
-    leaves out of a word's total is less than that share.
-    """
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("code", pa.int64()), ("times", pa.int64())])
 
-        def rows() -> Iterator[tuple]:
-            for _, parts in _coded(batches):
-                codes, times = np.unique(np.concatenate(parts), return_counts=True)
-                many = times * 2 * FREQUENT > times.sum()
-                yield from zip(codes[many].view(np.int64).tolist(), times[many].tolist())
-        return to_batches(rows(), schema, 10_000)
+def frequent_words(coded: DataFrame, buckets: int) -> np.ndarray:
+    """Sorted codes of the FREQUENT words that occur most, by exact counts; of equal counts the smaller codes."""
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, codes, places in _coded(batches):
+            words, word = np.unique(np.concatenate(codes), return_inverse=True)
+            times = np.bincount(word, _times(codes, places)).astype(np.int64)
+            bucket = ((words >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(cuts)):
+                at = order[cuts[b]:cuts[b + 1]]
+                yield int(b), words[at].tobytes(), times[at].tobytes()
 
-    top = (docs.mapInArrow(report, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-           .orderBy(F.desc("times"), "code").limit(FREQUENT).collect())
-    return np.sort(np.array([r.code for r in top], np.int64).view(np.uint64))
+    def top(table: pa.Table) -> pa.Table:
+        codes, times = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("codes", "times"))
+        words, word = np.unique(codes, return_inverse=True)
+        totals = np.bincount(word, times).astype(np.int64)
+        most = np.lexsort((words, -totals))[:FREQUENT]
+        return pa.table({"code": words[most], "times": totals[most]})
+
+    packed = pa.schema([("bucket", pa.int32()), ("codes", pa.binary()), ("times", pa.binary())])
+    found = (coded.mapInArrow(lambda b: to_batches(report(b), packed), "bucket int, codes binary, times binary")
+             .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(top, "code long, times long")
+             .orderBy(F.desc("times"), "code").limit(FREQUENT).collect())
+    return np.sort(np.array([r.code for r in found], np.int64).view(np.uint64))
 
 
 def _symbols(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -89,40 +125,37 @@ def _symbols(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == codes, at.astype(np.uint16), group)
 
 
-def encode(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def encode(coded: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Each document as an array of symbols, with the end."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for keys, parts in _coded(batches):
-            for key, codes in zip(keys, parts):
-                yield *key, np.append(_symbols(codes, frequent), np.uint16(END)).tobytes()
+        for keys, codes, places in _coded(batches):
+            for key, own, at in zip(keys, codes, places):
+                yield *key, np.append(_symbols(own, frequent)[at], np.uint16(END)).tobytes()
 
-    schema = pa.schema([("_id", pa.int64()), ("_tag", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                        ("symbols", pa.binary())])
-    return docs.mapInArrow(lambda b: to_batches(rows(b), schema, 1000),
-                           "_id long, _tag int, doc_id long, held_out boolean, symbols binary")
+    schema = pa.schema([*KEY_FIELDS, ("symbols", pa.binary())])
+    return coded.mapInArrow(lambda b: to_batches(rows(b), schema, 1000), f"{KEY_TYPES}, symbols binary")
 
 
-def rare_word_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def rare_word_counts(coded: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
     """Look up training counts of the words that are no symbols.
 
     Rows with ``part`` hold packed arrays for documents: ids, tags, and per document
     the sum of log10(count + 1), the words known and all words.  Rows with ``label``
     hold the training occurrences and distinct words of a group.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     binaries = ("hashes", "marks", "ids", "tags", "counts", "amounts")
     packed = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in binaries)])
     answer = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("tags", pa.binary()), ("sums", pa.binary()),
                         ("label", pa.int32()), ("times", pa.int64()), ("words", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for keys, parts in _coded(batches):
-            counted = [np.unique(c[_symbols(c, frequent) > END], return_counts=True) for c in parts]
-            owner = np.repeat(np.arange(len(keys)), [len(c) for c, _ in counted])
+        for keys, codes, places in _coded(batches):
+            words, times = np.concatenate(codes), _times(codes, places).astype(np.int32)
+            owner = np.repeat(np.arange(len(keys)), [len(c) for c in codes])
+            rare = _symbols(words, frequent) > END
             training = np.array([not k[3] for k in keys])
-            yield from deal_to_buckets(np.concatenate([c for c, _ in counted]), training[owner], owner,
-                                       np.array([k[0] for k in keys], np.int64), np.array([k[1] for k in keys], np.int32),
-                                       buckets, 8, np.concatenate([t for _, t in counted]).astype(np.int32))
+            yield from deal_to_buckets(words[rare], training[owner[rare]], owner[rare], np.array([k[0] for k in keys], np.int64),
+                                       np.array([k[1] for k in keys], np.int32), buckets, 8, times[rare])
 
     def count(table: pa.Table) -> pa.Table:
         codes, training, ids, tags = unpack_bucket(table, 8)
@@ -144,8 +177,8 @@ def rare_word_counts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         out += [(None, None, None, None, g, int(n), int(v)) for g, (n, v) in enumerate(per_group) if v]
         return pa.Table.from_batches(to_batches(out, answer), answer)
 
-    return (docs.mapInArrow(lambda b: to_batches(rows(b), packed), "bucket int, " + ", ".join(f"{c} binary" for c in binaries))
-            .groupBy("bucket").applyInArrow(count, "part int, ids binary, tags binary, sums binary, label int, times long, "
+    return (coded.mapInArrow(lambda b: to_batches(rows(b), packed), "bucket int, " + ", ".join(f"{c} binary" for c in binaries))
+            .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(count, "part int, ids binary, tags binary, sums binary, label int, times long, "
                                                    "words long"))
 
 
@@ -178,11 +211,15 @@ def lattices(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield grid, now
 
 
-def forward(start: np.ndarray, move: np.ndarray, emit: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled forward recursion: state weights, scales, and the emissions used.  The filler has probability 1."""
+def forward(start: np.ndarray, move: np.ndarray, emit: np.ndarray, grid: np.ndarray,
+            before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scaled forward recursion: state weights, scales, and the emissions used.  The filler has probability 1.
+
+    ``before`` holds the weights after the step before the first, if the texts began earlier.
+    """
     seen = np.vstack([emit, np.ones(len(start))])[grid]
     weights, scales = np.empty_like(seen), np.empty(grid.shape)
-    state = np.broadcast_to(start, seen[0].shape)
+    state = np.broadcast_to(start, seen[0].shape) if before is None else before @ move
     for t in range(len(grid)):
         state = (state if t == 0 else state @ move) * seen[t]
         scales[t] = state.sum(axis=1)
@@ -191,20 +228,41 @@ def forward(start: np.ndarray, move: np.ndarray, emit: np.ndarray, grid: np.ndar
     return weights, scales, seen
 
 
+def log_probabilities(start: np.ndarray, move: np.ndarray, emit: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """log10 probability of each text.  Long texts are read in stretches, so memory does not grow with them."""
+    total, before = np.zeros(grid.shape[1]), None
+    for at in range(0, len(grid), LATTICE):
+        weights, scales, _ = forward(start, move, emit, grid[at:at + LATTICE], before)
+        total, before = total + np.log10(scales).sum(axis=0), weights[-1]
+    return total
+
+
 def expected_counts(start: np.ndarray, move: np.ndarray, emit: np.ndarray, grid: np.ndarray) -> tuple:
-    """Expected starts, moves and emissions (symbol by state) of texts side by side."""
-    ahead, scales, seen = forward(start, move, emit, grid)
-    back = np.empty_like(ahead)
-    back[-1] = 1.0
-    for t in range(len(grid) - 2, -1, -1):
-        back[t] = (seen[t + 1] * back[t + 1] / scales[t + 1][:, None]) @ move.T
-    states = len(start)
-    real = grid < SYMBOLS
-    into = (seen[1:] * back[1:] / scales[1:][:, :, None])[real[1:]]
-    moves = move * (ahead[:-1][real[1:]].T @ into)
-    posterior = (ahead * back)[real]
-    emitted = np.stack([np.bincount(grid[real], posterior[:, k], SYMBOLS) for k in range(states)], axis=1)
-    return (ahead[0] * back[0]).sum(axis=0), moves, emitted
+    """Expected starts, moves and emissions (symbol by state) of texts side by side.
+
+    A first pass keeps the weights at the start of each stretch of LATTICE steps; the
+    stretches are then worked through from the last to the first.
+    """
+    states, cuts, entering = len(start), range(0, len(grid), LATTICE), [None]
+    for at in cuts[:-1]:
+        entering.append(forward(start, move, emit, grid[at:at + LATTICE], entering[-1])[0][-1])
+    moves, emitted, later = np.zeros((states, states)), np.zeros((SYMBOLS, states)), None
+    for at, before in zip(reversed(cuts), reversed(entering)):
+        part = grid[at:at + LATTICE]
+        ahead, scales, seen = forward(start, move, emit, part, before)
+        back, into = np.empty_like(ahead), np.empty_like(ahead)
+        back[-1] = 1.0 if later is None else later @ move.T
+        for t in range(len(part) - 1, -1, -1):
+            into[t] = seen[t] * back[t] / scales[t][:, None]
+            if t:
+                back[t - 1] = into[t] @ move.T
+        real = part < SYMBOLS
+        moves += ahead[:-1][real[1:]].T @ into[1:][real[1:]]
+        if before is not None:
+            moves += before.T @ into[0]
+        posterior, later = (ahead * back)[real], into[0]
+        emitted += np.stack([np.bincount(part[real], posterior[:, k], SYMBOLS) for k in range(states)], axis=1)
+    return (ahead[0] * back[0]).sum(axis=0), move * moves, emitted
 
 
 def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -257,9 +315,12 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = with_key(docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")))
-    frequent = frequent_words(keyed.where("not held_out"))
-    encoded = encode(keyed, frequent).checkpoint()
-    found = rare_word_counts(keyed, frequent).checkpoint()
+    coded = code_words(keyed).checkpoint()
+    words = coded.agg(F.sum("n_words")).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-words // BUCKET_WORDS))
+    frequent = frequent_words(coded.where("not held_out"), buckets)
+    encoded = encode(coded, frequent).checkpoint()
+    found = rare_word_counts(coded, frequent, buckets).checkpoint()
     model = train(encoded)
     counts = model[3]
     rare = found.where("label is not null").groupBy("label").agg(F.sum("times"), F.sum("words")).collect()
@@ -281,7 +342,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             texts = _texts(batch)
             logs = np.zeros(len(texts))
             for grid, which in lattices(texts):
-                logs[which] = np.log10(forward(start, move, emit, grid)[1]).sum(axis=0)
+                logs[which] = log_probabilities(start, move, emit, grid)
             others = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "held_out", "logs", "known", "rare")))
             for symbols, log, (doc_id, held, rare_logs, rare_known, sent) in zip(texts, logs.tolist(), others):
                 copies = (sent or 1) / max(1, int((symbols > END).sum()))
