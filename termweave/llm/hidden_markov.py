@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -64,7 +65,7 @@ def code_words(docs: DataFrame) -> DataFrame:
 
 
 def _place_type(distinct: int) -> type:
-    return np.uint16 if distinct <= 1 << 16 else np.uint32
+    return np.uint8 if distinct <= 1 << 8 else np.uint16 if distinct <= 1 << 16 else np.uint32
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[np.ndarray], list[np.ndarray]]]:
@@ -90,7 +91,14 @@ def _times(codes: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
 
 
 def frequent_words(coded: DataFrame, buckets: int) -> np.ndarray:
-    """Sorted codes of the FREQUENT words that occur most, by exact counts; of equal counts the smaller codes."""
+    """Sorted codes of frequent words, by exact counts.
+
+    These are the FREQUENT words that occur most, of those that make up more than 1 in
+    4 * FREQUENT of all words; of equal counts the smaller codes.  So few rows pass the
+    share that their number does not grow with the corpus.
+    """
+    total = coded.agg(F.sum("n_words")).first()[0] or 0
+
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, codes, places in _coded(batches):
             words, word = np.unique(np.concatenate(codes), return_inverse=True)
@@ -106,8 +114,8 @@ def frequent_words(coded: DataFrame, buckets: int) -> np.ndarray:
         codes, times = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("codes", "times"))
         words, word = np.unique(codes, return_inverse=True)
         totals = np.bincount(word, times).astype(np.int64)
-        most = np.lexsort((words, -totals))[:FREQUENT]
-        return pa.table({"code": words[most], "times": totals[most]})
+        many = totals * 4 * FREQUENT > total
+        return pa.table({"code": words[many], "times": totals[many]})
 
     packed = pa.schema([("bucket", pa.int32()), ("codes", pa.binary()), ("times", pa.binary())])
     found = (coded.mapInArrow(lambda b: to_batches(report(b), packed), "bucket int, codes binary, times binary")
@@ -139,9 +147,9 @@ def encode(coded: DataFrame, frequent: np.ndarray) -> DataFrame:
 def rare_word_counts(coded: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
     """Look up training counts of the words that are no symbols.
 
-    Rows with ``part`` hold packed arrays for documents: ids, tags, and per document
-    the sum of log10(count + 1), the words known and all words.  Rows with ``label``
-    hold the training occurrences and distinct words of a group.
+    A row without ``label`` tells of a document the sum of log10(count + 1), the words
+    known and all words.  Rows with ``label`` hold training occurrences and distinct
+    words of a group.
     """
     binaries = ("hashes", "marks", "ids", "tags", "counts", "amounts")
     packed = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in binaries)])
@@ -174,29 +182,34 @@ def rare_word_counts(coded: DataFrame, frequent: np.ndarray, buckets: int) -> Da
         known = totals > 0
         group = (words % np.uint64(GROUPS)).astype(np.int64)
         per_group = zip(np.bincount(group, totals, GROUPS), np.bincount(group[known], minlength=GROUPS))
-        out += [(None, None, None, None, g, int(n), int(v)) for g, (n, v) in enumerate(per_group) if v]
+        out += [(g % buckets, None, None, None, g, int(n), int(v)) for g, (n, v) in enumerate(per_group) if v]
         return pa.Table.from_batches(to_batches(out, answer), answer)
 
-    return (coded.mapInArrow(lambda b: to_batches(rows(b), packed), "bucket int, " + ", ".join(f"{c} binary" for c in binaries))
-            .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(count, "part int, ids binary, tags binary, sums binary, label int, times long, "
-                                                   "words long"))
+    sent = coded.mapInArrow(lambda b: to_batches(rows(b), packed), "bucket int, " + ", ".join(f"{c} binary" for c in binaries))
+    return _per_document(sent.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(
+        count, "part int, ids binary, tags binary, sums binary, label int, times long, words long"))
 
 
 def _per_document(found: DataFrame) -> DataFrame:
+    """Add up what the buckets say about each document; rows of groups pass as they are."""
     schema = pa.schema([("_id", pa.int64()), ("_tag", pa.int32()), ("logs", pa.float64()), ("known", pa.float64()),
-                        ("rare", pa.float64())])
+                        ("rare", pa.float64()), ("label", pa.int32()), ("times", pa.int64()), ("words", pa.int64())])
 
     def merge(table: pa.Table) -> pa.Table:
+        of_group = table.column("label").is_valid()
+        groups, table = table.filter(of_group), table.filter(pc.invert(of_group))
         ids, tags = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("ids", np.int64), ("tags", np.int32)))
         sums = np.frombuffer(b"".join(table.column("sums").to_pylist()), np.float64).reshape(-1, 3)
         order = np.lexsort((tags, ids))
         ids, tags = ids[order], tags[order]
         starts = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(tags, prepend=~tags[:1]) != 0))
-        sums = np.add.reduceat(sums[order], starts, axis=0)
-        return pa.table([pa.array(x) for x in (ids[starts], tags[starts], *sums.T)], schema=schema)
+        sums = np.add.reduceat(sums[order], starts, axis=0) if len(starts) else sums
+        docs = [pa.array(x) for x in (ids[starts], tags[starts], *sums.T)] + [pa.nulls(len(starts), f.type) for f in list(schema)[5:]]
+        rest = [pa.nulls(len(groups), f.type) for f in list(schema)[:5]] + [groups.column(c) for c in ("label", "times", "words")]
+        return pa.concat_tables([pa.table(docs, schema=schema), pa.table(rest, schema=schema)]).combine_chunks()
 
-    return found.where("part is not null").select("part", "ids", "tags", "sums").groupBy("part").applyInArrow(
-        merge, "_id long, _tag int, logs double, known double, rare double")
+    return found.groupBy("part").applyInArrow(
+        merge, "_id long, _tag int, logs double, known double, rare double, label int, times long, words long")
 
 
 def lattices(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -351,6 +364,6 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 yield (doc_id, held, len(symbols), int(known[symbols].sum() + round((rare_known or 0) / copies)), tokens,
                        float(base), float(log + rare_log - within[symbols].sum()))
 
-    return encoded.join(_per_document(found), ["_id", "_tag"], "left").mapInArrow(
+    return encoded.join(found.where("label is null").drop("label", "times", "words"), ["_id", "_tag"], "left").mapInArrow(
         lambda b: to_batches(rows(b), schema, 5000),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
