@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from termweave.llm.columns import boxed, unboxed
 from termweave.llm.packed import hash_windows, split_words, to_batches, with_key
 
 WINDOW_WORDS = 5
@@ -204,4 +205,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     leaks = find_leaks(docs, benchmark).select("_id", "_tag").distinct()
-    return with_key(docs).join(leaks, ["_id", "_tag"], "left_anti").select(*docs.columns)
+    keyed = with_key(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    return keyed.join(leaks, ["_id", "_tag"], "left_anti").select(*unboxed(docs, text=F.col("text")))

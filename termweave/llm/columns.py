@@ -16,6 +16,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def boxed(docs: DataFrame, **needed: Column) -> DataFrame:
+    """Each row in one column ``row``, beside the columns that the work needs, so that names of the input can't clash.
+
+    A ``text`` that the work needs is not held twice: ``row`` leaves it out.
+    """
+    inside = [F.col(f"`{c}`") for c in docs.columns if c != "text" or "text" not in needed]
+    return docs.select(F.struct(*inside).alias("row"), *(column.alias(name) for name, column in needed.items()))
+
+
+def unboxed(docs: DataFrame, **new: Column) -> list[Column]:
+    """The columns of ``docs`` out of ``row``; those named in ``new`` are replaced in their place or added."""
+    kept = [new.get(c, F.col("row")[c]).alias(c) for c in docs.columns]
+    return kept + [column.alias(name) for name, column in new.items() if name not in docs.columns]
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")

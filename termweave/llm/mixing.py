@@ -10,7 +10,7 @@ another permutation for each pass over the source, and meet the blocks in a join
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import count_words, running_totals, words
+from termweave.llm.columns import boxed, count_words, running_totals, unboxed, words
 
 BLOCK_WORDS = 256
 MOST_PASSES = 3
@@ -112,9 +112,9 @@ def mix_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
 
     A document gives one row for each pass that takes some of it.  Where a pass takes
     all of it, the text is unchanged; else it is the taken words, joined by spaces.
-    ``n_chars``, where present, is set to the new length.
+    ``n_chars``, where present, is set to the new length.  Other columns are kept, whatever their names.
     """
-    measured = measure(docs)
+    measured = measure(boxed(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text")))
     placed = place_documents(measured)
     pieces = cut_pieces(place_documents(measured.select("doc_id", "source", "size", "text_hash")))
     spans = (pieces.join(draw_slots(pieces, shards), ["source_no", "block"])
@@ -125,6 +125,7 @@ def mix_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         "_spans", lambda s: F.slice(all_words, (s["first_word"] + 1).cast("int"), s["piece_words"].cast("int")))), " "))[0]
     mixed = placed.join(spans, ["source_no", "row_before"]).where("_taken > 0").withColumn(
         "text", F.when(F.col("_taken") == F.col("size"), F.col("text")).otherwise(part))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*unboxed(docs, **new))

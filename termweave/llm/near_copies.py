@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from termweave.llm.columns import boxed, unboxed
 from termweave.llm.packed import chunks, deal_to_buckets, hash_windows, to_batches, unpack_bucket, with_key
 from termweave.operators.components import connected_components
 from termweave.session import ensure_checkpoint_dir
@@ -335,5 +336,6 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     linked = _linked(docs)
     kept = (linked.where("root is not null").groupBy("root").agg(F.min(F.struct("_id", "_tag")).alias("key")).select("key.*")
             .union(linked.where("root is null").select("_id", "_tag")))
-    return (with_key(docs).join(kept, ["_id", "_tag"], "left_semi").dropDuplicates(["_id", "_tag"])
-            .select(*docs.columns))
+    keyed = with_key(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    return (keyed.join(kept, ["_id", "_tag"], "left_semi").dropDuplicates(["_id", "_tag"])
+            .select(*unboxed(docs, text=F.col("text"))))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.columns import let, words
+from termweave.llm.columns import boxed, let, unboxed, words
 
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
@@ -62,13 +62,8 @@ def text_figures(text: Column) -> Column:
         repeated_words(w).cast("long").alias("n_repeat_words"))))
 
 
-def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts, ``base_failed`` and ``kept`` to each document.
-
-    ``base_failed``: fewer than FEWEST_WORDS words, or more than MOST_REPEATED_PERCENT
-    of them in repeated windows.  ``kept``: not so, and every ratio of THRESHOLDS is
-    within its bounds.  A null or empty text has no words, so it is not kept.
-    """
+def verdicts() -> tuple[Column, Column]:
+    """``base_failed`` and ``kept`` from the figures in ``_f``."""
     n = F.greatest(F.col("_f.n_words"), F.lit(1))
     ratios = {
         "mean_word_length": F.col("_f.word_chars") / n,
@@ -82,6 +77,23 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = ~failed
     for name, least, most in THRESHOLDS:
         kept = kept & ratios[name].between(least, most)
+    return failed, kept
+
+
+def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the counts, ``base_failed`` and ``kept`` to each document.
+
+    ``base_failed``: fewer than FEWEST_WORDS words, or more than MOST_REPEATED_PERCENT
+    of them in repeated windows.  ``kept``: not so, and every ratio of THRESHOLDS is
+    within its bounds.  A null or empty text has no words, so it is not kept.  Columns
+    of the input with the name of an added one are replaced.
+    """
+    failed, kept = verdicts()
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return (docs.withColumn("_f", text_figures(F.col(text)))
-            .select(*docs.columns, *(F.col(f"_f.{c}") for c in counts), failed.alias("base_failed"), kept.alias("kept")))
+    return boxed(docs, _f=text_figures(F.col(text))).select(
+        *unboxed(docs, **{c: F.col(f"_f.{c}") for c in counts}, base_failed=failed, kept=kept))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their own columns."""
+    return boxed(docs, _f=text_figures(F.col("text"))).where(verdicts()[1]).select(*unboxed(docs))
