@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.llm.benchmark_leaks import drop_leaks
 from termweave.llm.mixing import mix_documents
 from termweave.llm.near_copies import drop_near_copies
-from termweave.llm.quality import judge_quality
+from termweave.llm.quality import keep_good
 from termweave.llm.sharding import assign_shards, byte_size
 from termweave.session import work_folder
 
@@ -14,7 +14,7 @@ SHARDS = 16
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return keep_good(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
