@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from termweave.operators import names as N
 from termweave.plans import catalog
 from termweave.sources.tables import Tables
 
@@ -69,3 +70,11 @@ def test_mesh_pair_similarity(spark, name):
         want = 0.0 if common is None else 1.0 if both == 0 else 2 * ic[common] / both
         row = got[a, b]
         assert (row.shared, row.common_id) == (n, common) and abs(row.similarity - want) < 1e-9
+
+
+def test_windows_without_a_name_are_dropped_early(spark):
+    names = spark.range(500).selectExpr("id", "concat('name ', id) AS name")
+    windows = names.union(spark.range(5000).selectExpr("id", "concat('other ', id) AS name"))
+    left = [r["name"] for r in N._maybe_named(windows, names).collect()]
+    assert sum(n.startswith("name") for n in left) == 500
+    assert len(left) < 520
