@@ -202,11 +202,15 @@ def resolve_edges(links: DataFrame, parent_refs: DataFrame, terms: DataFrame):
 
 
 def dropped_edges(candidates: DataFrame, terms: DataFrame) -> DataFrame:
-    """Candidates whose child or parent IRI no merged term holds."""
+    """Candidates whose child or parent IRI no merged term holds.
+
+    IRIs compress so well that a long list of them looks small enough to broadcast, which
+    would fill the driver; the hint keeps both joins between the tasks.
+    """
     iris = terms.select("iri").distinct()
     c = (candidates.select(F.col("iri").alias("child_iri"), "url", "parent_ref", "parent_iri")
-         .join(iris.select(F.col("iri").alias("child_iri"), F.lit(True).alias("child_ok")), "child_iri", "left")
-         .join(iris.select(F.col("iri").alias("parent_iri"), F.lit(True).alias("parent_ok")), "parent_iri", "left"))
+         .join(iris.select(F.col("iri").alias("child_iri"), F.lit(True).alias("child_ok")).hint("merge"), "child_iri", "left")
+         .join(iris.select(F.col("iri").alias("parent_iri"), F.lit(True).alias("parent_ok")).hint("merge"), "parent_iri", "left"))
     reason = (F.when(F.col("child_ok").isNull(), F.lit("unknown_child"))
               .when(F.col("parent_ok").isNull(), F.lit("unknown_parent")))
     return (c.where(reason.isNotNull())

@@ -3,7 +3,7 @@
 import pytest
 
 from termweave.operators import limit
-from termweave.plans import catalog
+from termweave.plans import catalog, load
 from termweave.sources.tables import Tables
 
 from .conftest import data_dir
@@ -42,3 +42,10 @@ def test_test_mode_filters_the_scan(spark):
     cut = limit.pages_upto(Tables(spark, data_dir("sf0.001")).term_pages, limit.Boundary(3, 1, 5))
     scan = [line for line in plan_text(cut).splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters" in scan and "crawl_id" in scan.split("PushedFilters")[1]
+
+
+def test_iris_of_dropped_edges_are_not_broadcast(spark):
+    refs = spark.createDataFrame([("a", "u", "b", "b")], "iri string, url string, parent_ref string, parent_iri string")
+    dropped = load.dropped_edges(refs, spark.createDataFrame([("a",)], "iri string"))
+    assert "Broadcast" not in plan_text(dropped)
+    assert [r["reason"] for r in dropped.collect()] == ["unknown_parent"]
