@@ -48,7 +48,7 @@ def merged_so_far(spark: SparkSession, out_root: str, stored_terms: DataFrame, m
 
 def ingest_stream(spark: SparkSession, pages_source: str, responses: DataFrame, store: load.Store,
                   out_root: str, mode: str = "full", run_ts=load.DEFAULT_RUN_TS,
-                  history: DataFrame | None = None, max_files_per_trigger: int = 1) -> load.LoadResult:
+                  history: DataFrame | None = None, max_files_per_trigger: int | None = None) -> load.LoadResult:
     """Load every page that has arrived, with those of earlier starts under ``out_root``.
 
     Pages are taken in the order in which they land.  Starts that continue each other

@@ -158,11 +158,11 @@ def test_stream_merges_early_restarts_and_equals_batch(spark, tables, first_load
 
     monkeypatch.setattr(state, "write_version", write_until_cut_off)
     with pytest.raises(Exception, match="cut off"):
-        ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
+        ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS, max_files_per_trigger=1)
     early = merged_so_far(spark, root, tables.stored_terms)
     fed = catalog.latest_term_records(spark, data_dir("sf0.001"))
     assert 0 < early.latest.count() < fed.count() and early.synonyms.count() > 0
-    res = ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS)
+    res = ingest_stream(spark, src, tables.parent_responses, store_of(tables), root, "full", RUN_TS, max_files_per_trigger=1)
     _same_store(spark, res, first_load[1])
     assert res.counts == first_load[1].counts
 
@@ -172,7 +172,7 @@ def test_incremental_stream_equals_batch(spark, name, tmp_path):
     t = Tables(spark, data_dir(name))
     _land(name, str(tmp_path / "landing"), 5)
     batch = load.run_load(spark, t.term_pages, t.parent_responses, store_of(t), str(tmp_path / "batch"), "incremental", RUN_TS)
-    res = ingest_stream(spark, str(tmp_path / "landing"), t.parent_responses, store_of(t), str(tmp_path / "out"), "incremental", RUN_TS)
+    res = ingest_stream(spark, str(tmp_path / "landing"), t.parent_responses, store_of(t), str(tmp_path / "out"), "incremental", RUN_TS, max_files_per_trigger=1)
     assert res.status == batch.status and res.counts == batch.counts
     if batch.version:
         _same_store(spark, res, batch)
