@@ -12,7 +12,7 @@ from termweave.streaming import state
 ATTEMPT = ["ontology", "crawl_id", "page", "fetched_at", "status"]
 
 
-def fetch_health_stream(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def fetch_health_stream(spark: SparkSession, source: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Attempts, failures, throttles and good pages per ontology and hour.
 
     An attempt is a distinct (crawl_id, page, fetched_at).  Each micro-batch writes its

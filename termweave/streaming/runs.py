@@ -12,7 +12,7 @@ from termweave.streaming import state
 
 
 def run_status_stream(spark: SparkSession, source: str, out_root: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Fold ledger events into one row per run and return the final table.
 
     The streaming aggregation keeps exactly one state row per execution_id (the

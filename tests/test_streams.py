@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.operators.ledger import run_state
 from termweave.sources.tables import Tables
+from termweave.streaming import state
 from termweave.streaming.health import fetch_health_stream
 from termweave.streaming.runs import run_status_stream
 
@@ -29,7 +30,7 @@ def test_run_status_in_any_order(spark, tmp_path):
     src = os.path.join(str(tmp_path), "events")
     # Later events land first, so the stream must not rely on arrival order.
     _land_in_pieces("run_history", src, "event_ts", reverse=True)
-    got = {tuple(r) for r in run_status_stream(spark, src, os.path.join(str(tmp_path), "out")).collect()}
+    got = {tuple(r) for r in run_status_stream(spark, src, os.path.join(str(tmp_path), "out"), 1).collect()}
     want = {tuple(r) for r in run_state(Tables(spark, data_dir("odd")).run_history).collect()}
     assert got == want
 
@@ -39,9 +40,9 @@ def test_fetch_health_equals_batch(spark, tmp_path):
     # The newest pages land first.
     _land_in_pieces("term_pages", src, "fetched_at", reverse=True)
     root = os.path.join(str(tmp_path), "out")
-    got = {tuple(r) for r in fetch_health_stream(spark, src, root).collect()}
+    got = {tuple(r) for r in fetch_health_stream(spark, src, root, 1).collect()}
     # A second start from the same checkpoint finds nothing new and counts nothing twice.
-    again = {tuple(r) for r in fetch_health_stream(spark, src, root).collect()}
+    again = {tuple(r) for r in fetch_health_stream(spark, src, root, 1).collect()}
     pages = Tables(spark, data_dir("odd")).term_pages.dropDuplicates(["crawl_id", "page", "fetched_at"])
     hour = F.date_trunc("hour", F.col("fetched_at"))
     want = {tuple(r) for r in pages.groupBy("ontology", hour.alias("window_start")).agg(
@@ -52,3 +53,10 @@ def test_fetch_health_equals_batch(spark, tmp_path):
     ).collect()}
     assert got == want
     assert again == want
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    src, root = os.path.join(str(tmp_path), "events"), os.path.join(str(tmp_path), "out")
+    _land_in_pieces("run_history", src, "event_ts", pieces=5)
+    assert run_status_stream(spark, src, root).count() > 0
+    assert len(state.versions(spark, os.path.join(root, "runs"))) == 1
