@@ -5,13 +5,14 @@ are joined once.  Small sets meet in hashes of their subsets: two linked sets sh
 one of a size that their own sizes fix.  Large sets meet in inverted lists of the
 rarest shingles of each set: linked sets share one of those.  The size that parts
 small from large is where the measured cost of the two is least.  A set with more
-than a fifth of its shingles to itself can have no link and is listed nowhere.
+than a fifth of its shingles to itself can have no link and is listed nowhere; most of these
+are found by their rarest shingles alone.
 
 Within a list not all pairs are compared.  Everyone is first compared with the member
 that has the fewest shingles to itself, which is likely the original, and links found join
 classes into groups.  Members still apart are then told apart by the shingles in which they
-differ from the original, so that a crowd of texts just too different costs few comparisons.
-No link between groups is lost.
+differ from the original: blocks of members are compared as matrices, so that a crowd of
+texts just too different makes no row per pair.  No link between groups is lost.
 """
 
 from collections.abc import Iterator
@@ -35,6 +36,10 @@ SHINGLE_WORDS = 5
 LARGEST_SMALL = 24
 #: A list in which more sets than this are open to larger ones is not compared pair by pair.
 CROWD = 16
+#: Members of a crowd that one task compares with as many others.
+BLOCK = 1024
+#: Shingles that a task compares at once.
+COLUMNS = 4096
 #: Slots of the table of frequent shingles, whatever the size of the corpus.
 SLOTS = 1 << 18
 #: Bytes sent of a shingle's hash to learn whether others have it; equal ones only propose.
@@ -92,6 +97,12 @@ def _boundary(survey: DataFrame) -> int:
     return min(range(SHINGLE_WORDS - 1, LARGEST_SMALL + 1), key=cost)
 
 
+def _rarest(shingles: np.ndarray, weights: np.ndarray, shared: int = 1) -> np.ndarray:
+    """The rarest shingles of a set, as many as it takes to have ``shared`` of them in common with each linked set's."""
+    n = len(shingles)
+    return shingles[np.lexsort((shingles, weights[_slot(shingles)]))[:n - (4 * n + 4) // 5 + shared]]
+
+
 def _list_keys(shingles: np.ndarray, weights: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which a set is listed, and which of them are open to larger sets."""
     n = len(shingles)
@@ -102,20 +113,23 @@ def _list_keys(shingles: np.ndarray, weights: np.ndarray, boundary: int) -> tupl
         keys.append(np.array(subsets, np.uint64))
         marks.append(np.ones(len(subsets), bool))
     if 5 * n >= 4 * (boundary + 1):
-        rarest = shingles[np.lexsort((shingles, weights[_slot(shingles)]))[:n - (4 * n + 4) // 5 + 1]]
+        rarest = _rarest(shingles, weights)
         keys.append(rarest)
         marks.append(np.arange(len(rarest)) <= n - overlap_needed(n))
     return np.concatenate(keys), np.concatenate(marks)
 
 
-def _known_elsewhere(text: DataFrame) -> DataFrame:
+def _known_elsewhere(text: DataFrame, weights: np.ndarray | None = None) -> DataFrame:
     """``class`` and ``common``: how many shingles of its set other classes have too (or more, for copied documents).
 
+    With ``weights`` only the rarest three tenths of each set are sent.  Linked sets have more than a
+    tenth of the smaller one in common there.
     Shingles that several classes of a chunk share are counted on the spot.  Their
     bucket gets one copy, of class 0, so a shingle that is everywhere costs it one entry
     per chunk.
     """
-    buckets = 4 * int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = None if weights is None else text.sparkSession.sparkContext.broadcast(weights)
     packed = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("hashes", "marks", "ids", "tags", "counts"))])
     answer = pa.schema([("part", pa.int32()), ("ids", pa.binary()), ("sums", pa.binary())])
     result = pa.schema([("class", pa.int64()), ("common", pa.int64())])
@@ -124,6 +138,8 @@ def _known_elsewhere(text: DataFrame) -> DataFrame:
         def rows() -> Iterator[tuple]:
             for _, sets, classes in _sets(batches):
                 once = {c: s for c, s in zip(classes, sets) if len(s) >= SHINGLE_WORDS - 1}
+                if frequent:
+                    once = {c: _rarest(s, frequent.value, 1 + len(s) // 10) for c, s in once.items()}
                 if not once:
                     continue
                 ids, sizes = np.array([0, *once], np.int64), [len(s) for s in once.values()]
@@ -214,43 +230,63 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def _by_differences(still: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links to the centres of lists, and the pairs of members that may be linked besides.
-
-    Sets that differ little from the centre of their list have most shingles in common, linked
-    or not, so shared shingles don't tell them apart.  What tells is in which shingles they
-    differ from the centre: two sets differ from each other in the shingles that only one of
-    these differences has.  Linked sets differ in a ninth of their joint size at most.  So
-    either both are linked to the centre, or their differences have shingles in common, and
-    one of these is among the rarest of both.  Lists with the same centre are one list here.
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each array on the left has in common with each on the right."""
+    codes = [(np.concatenate(side), np.repeat(np.arange(len(side)), [len(s) for s in side])) for side in (left, right)]
+    both = np.intersect1d(codes[0][0], codes[1][0])
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(both), COLUMNS):
+        part, tables = both[start:start + COLUMNS], []
+        for (values, owner), side in zip(codes, (left, right)):
+            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[place] == values
+            tables.append(np.zeros((len(side), len(part)), np.float32))
+            tables[-1][owner[hit], place[hit]] = 1
+        common += tables[0] @ tables[1].T
+    return common.astype(np.int64)
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links that join the members of two blocks (or one) as all links between them do, at most one per member."""
+    blocks = table.column("block").to_numpy()
+    classes, roots, sizes = (table.column(c).to_numpy() for c in ("class", "root", "n"))
+    differs = [d.values.to_numpy() for d in table.column("differs")]
+    left, right = (np.flatnonzero(blocks == b) for b in (blocks.min(), blocks.max()))
+    common = _overlaps([differs[i] for i in left], [differs[i] for i in right])
+    many = np.array([len(d) for d in differs])
+    apart = many[left][:, None] + many[right] - 2 * common
+    linked = (9 * apart <= sizes[left][:, None] + sizes[right]) & (roots[left][:, None] != roots[right])
+    x, y = np.nonzero(linked)
+    x, y = left[x], right[y]
+    least = np.arange(len(classes))
+    while (least[x] != least[y]).any():
+        low = np.minimum(least[x], least[y])
+        np.minimum.at(least, x, low)
+        np.minimum.at(least, y, low)
+    moved = least != np.arange(len(classes))
+    return pa.table({"a": classes[moved], "b": classes[least[moved]]})
+
+
+def _by_differences(still: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join the members of each list as all links between its groups do.
+
+    Two sets differ from each other in the shingles that only one of their differences from
+    the centre of their list has, and linked sets differ in a ninth of their joint size at
+    most.  Differences are short, and a task compares two blocks of them at once.  Lists with
+    the same centre are one list here.
     """
     centres = still.groupBy("key").agg(F.min_by("class", F.struct("own", F.xxhash64("class"))).alias("centre"))
     members = still.join(centres, "key").select("centre", "class", "root").distinct()
-    differences = (members.join(sets.select("class", "shingles"), "class")
+    blocks = members.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    differences = (members.join(blocks, "centre").join(sets.select("class", "shingles"), "class")
                    .join(sets.select(F.col("class").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
-                   .select("centre", "class", "root", F.size("shingles").alias("n"), F.size("of_centre").alias("n_centre"),
-                           F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles")).alias("differs"))
-                   .withColumn("far", 9 * F.size("differs") - F.col("n")).checkpoint())
-    direct = differences.where("class <> centre and far <= n_centre").select(*_ordered("class", "centre"))
-
-    each = differences.where("class <> centre").select("centre", "class", F.explode("differs").alias("shingle"))
-    times = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    shared = each.join(times, ["centre", "shingle"]).groupBy("centre", "class").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
-    nearest = differences.where("class <> centre").groupBy("centre").agg(F.min("far").alias("nearest"))
-    # Differences of x and y have (far_x + far_y) / 18 shingles in common or more, and the farther one is not linked to the centre.
-    least = lambda far: F.greatest(F.lit(1), F.ceil(far / 18))
-    listed = (differences.join(shared, ["centre", "class"]).join(nearest, "centre").select(
-        "centre", "class", "root", "far",
-        (F.size("shared") - least(F.col("far") + F.greatest("far", "n_centre")) + 1).alias("as_nearer"),
-        F.when(F.col("far") > F.col("n_centre"), F.size("shared") - least(F.col("far") + F.col("nearest")) + 1).otherwise(0).alias("as_farther"),
-        F.size("shared").alias("size"), F.posexplode("shared").alias("place", "s"))
-        .where("place < greatest(as_nearer, as_farther)")
-        .select("centre", "class", "root", "far", "as_nearer", "as_farther", "place", "s.shingle", (F.col("size") - F.col("place")).alias("rest")))
-    nearer = listed.where("place < as_nearer").select("centre", "shingle", *(F.col(c).alias(f"_{c}") for c in ("class", "root", "far", "rest")))
-    pairs = (listed.where("place < as_farther").join(nearer, ["centre", "shingle"])
-             .where("root <> _root and (_far < far or _far = far and _class < class) and far + _far <= 18 * least(rest, _rest)").select(*_ordered("class", "_class")).distinct())
-    return direct, pairs
+                   .select("centre", "blocks", F.expr("pmod(xxhash64(class), blocks)").cast("int").alias("block"), "class", "root",
+                           F.size("shingles").alias("n"),
+                           F.concat(F.array_except("shingles", "of_centre"), F.array_except("of_centre", "shingles")).alias("differs")))
+    pairs = differences.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (pairs.select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "class", "root", "n", "differs")
+            .groupBy("centre", "low", "high").applyInArrow(_compare_blocks, "a long, b long"))
 
 
 def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
@@ -284,8 +320,8 @@ def _link_classes(lists: DataFrame, sets: DataFrame) -> DataFrame:
                 small = few.where("open").select("key", *(F.col(c).alias(f"_{c}") for c in told))
                 against = (few.join(small, "key").where("root <> _root and _n <= n").where(possible)
                            .select(*_ordered("class", "_class")).distinct())
-                direct, apart = _by_differences(still.join(crowded, "key", "left_semi"), sets)
-                return connected_components(_similar(against.union(apart).distinct(), sets).union(direct).union(groups))
+                apart = _by_differences(still.join(crowded, "key", "left_semi"), sets)
+                return connected_components(_similar(against, sets).union(apart).union(groups))
             left = count
         found = _similar(against, sets).checkpoint()
         # What is grouped already goes in as stars, so that only new links take rounds.
@@ -306,11 +342,15 @@ def _linked(docs: DataFrame) -> DataFrame:
     each = survey.where("slot is null").select("doc_id", "_id", "_tag", "n_shingles", "class")
     one_each = each.where("n_shingles > 0").groupBy("class").agg(
         F.min(F.struct("_id", "_tag")).alias("key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    linkable = (one_each.join(_known_elsewhere(keyed.select("text")), "class")
-                .where("n - common <= n - ceil(n * 4 / 5)")
-                .select("class", "key.*", (1 - F.col("common") / F.col("n")).alias("own")).checkpoint())
-    sets = (keyed.join(linkable.select("_id", "_tag"), ["_id", "_tag"], "left_semi").select("text").mapInArrow(
-        _emit_sets, "class long, shingles array<long>").dropDuplicates(["class"]).checkpoint())
+    # A linked set has four fifths of this one's shingles at the least.
+    met = (one_each.join(_known_elsewhere(keyed.select("text"), weights), "class")
+           .where("common > (4 * n + 4) div 5 div 10").select("key.*"))
+    # Linked sets are all among these, so what they have in common is counted among these alone.
+    texts = keyed.join(met, ["_id", "_tag"], "left_semi").select("text").checkpoint()
+    linkable = (one_each.join(_known_elsewhere(texts), "class").where("n - common <= n - ceil(n * 4 / 5)")
+                .select("class", (1 - F.col("common") / F.col("n")).alias("own")).checkpoint())
+    sets = (texts.mapInArrow(_emit_sets, "class long, shingles array<long>").join(linkable.select("class"), "class", "left_semi")
+            .dropDuplicates(["class"]).checkpoint())
     lists = (_shared_lists(sets, weights, _boundary(survey.where("slot is null")))
              .join(linkable.select("class", "own"), "class").checkpoint())
     groups = _link_classes(lists, sets)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from termweave.llm import near_copies
 
@@ -44,3 +45,28 @@ def test_variants_around_the_threshold(spark, seed, size, edits):
     got = {r.doc_id: r.component_id for r in near_copies.link_near_copies(docs).collect()}
     want = _components(texts)
     assert len(set(want)) > 3 and got == dict(enumerate(want))
+
+
+def test_a_crowd_is_compared_without_a_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 64)
+    rng = random.Random(4)
+    base, sets = set(range(100)), [set(range(100))]
+    for i in range(240):
+        # Half of the sets lack the same shingles, so they are linked with each other and not with the original.
+        gone = set(range(15)) if i % 2 else set(rng.sample(range(100), 15))
+        sets.append(base - gone | {1000 + 20 * i + k for k in range(6)})
+    rows = [(i, sorted(s)) for i, s in enumerate(sets)]
+    classes = spark.createDataFrame(rows, "class long, shingles array<long>").checkpoint()
+    still = classes.select(F.lit(7).alias("key"), "class", F.col("class").alias("root"),
+                           F.when(F.col("class") == 0, 0.0).otherwise(0.1).alias("own"))
+    links = near_copies._by_differences(still, classes).collect()
+    assert len(links) <= len(sets) * 4
+    want = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)}
+
+    def groups(pairs):
+        root = list(range(len(sets)))
+        for a, b in pairs:
+            high, low = max(root[a], root[b]), min(root[a], root[b])
+            root = [low if r == high else r for r in root]
+        return root
+    assert len(want) > 5000 and groups(links) == groups(want)
