@@ -16,6 +16,10 @@ One run:
 7. append ledger events: running at the start, success or failed at the end
    with the run counters.
 
+Links, lookup answers and terms are joined between the tasks, never by broadcast:
+URLs and IRIs compress so well that a long list of them looks small, but every
+task would hold it whole.
+
 Parquet has no MERGE, so a run never rewrites the tables it reads: it writes a
 new version folder, and the closing ledger event names it.  A rerun on the same
 input and the published store adds no rows.
@@ -160,11 +164,11 @@ def plan_edges(pages: DataFrame, responses: DataFrame, stored_terms: DataFrame)
     valid = R.valid_terms(feed.term_records(pages)).drop("term")
     fp = R.with_fingerprint(valid)
     terms = merged_iris(stored_terms, R.latest_term_records(fp))
-    cands = R.parent_link_urls(valid).join(R.parent_iris(responses), "url")
+    cands = R.parent_link_urls(valid).join(R.parent_iris(responses).hint("merge"), "url")
     child = terms.select("iri", F.col("term_id").alias("child_term_id"))
     parent = terms.select(F.col("iri").alias("parent_iri"), F.col("term_id").alias("parent_term_id"))
     resolved = (cands.select("iri", "parent_iri").distinct()
-                .join(child, "iri").join(parent, "parent_iri")
+                .join(child.hint("merge"), "iri").join(parent.hint("merge"), "parent_iri")
                 .select("child_term_id", "parent_term_id").distinct())
     return EdgePlan(terms, cands, resolved)
 
@@ -174,7 +178,7 @@ def insert_absent(stored: DataFrame, candidates: DataFrame, key: list, extra: di
     """Candidates whose natural key is not stored yet get ids above the stored
     maximum (in key order); returns (new rows, stored + new)."""
     cand = candidates.select(*key).distinct()
-    new = cand.join(stored.select(*key).where(F.col(key[0]).isNotNull()), key, "left_anti")
+    new = cand.join(stored.select(*key).where(F.col(key[0]).isNotNull()).hint("merge"), key, "left_anti")
     new = assign_ids(new, key, next_id(stored))
     for name, value in extra.items():
         new = new.withColumn(name, value)
@@ -189,13 +193,13 @@ def resolve_edges(links: DataFrame, parent_refs: DataFrame, terms: DataFrame):
     resolved: (child_id, child_term_id, parent_id, parent_term_id), one row per
     matching pair of merged terms; an IRI held by several terms counts for each.
     """
-    cands = links.join(parent_refs, "url")
+    cands = links.join(parent_refs.hint("merge"), "url")
     child = terms.select(F.col("iri"), F.col("id").alias("child_id"),
                          F.col("term_id").alias("child_term_id"))
     parent = terms.select(F.col("iri").alias("parent_iri"), F.col("id").alias("parent_id"),
                           F.col("term_id").alias("parent_term_id"))
     resolved = (cands.select("iri", "parent_iri").distinct()
-                .join(child, "iri").join(parent, "parent_iri")
+                .join(child.hint("merge"), "iri").join(parent.hint("merge"), "parent_iri")
                 .select("child_id", "child_term_id", "parent_id", "parent_term_id")
                 .distinct())
     return cands, resolved
@@ -275,7 +279,7 @@ def build_store(state: FeedState, responses: DataFrame, store: Store, run_ts,
     terms = merge_terms(store.terms, state.latest, run_ts, next_term_id(store))
     if staged:
         terms = stage(terms)
-    pk = terms.select(F.col("id").alias("term_pk"), "term_id")
+    pk = terms.select(F.col("id").alias("term_pk"), "term_id").hint("merge")
     syn_cand = state.synonyms.join(pk, "term_id").select("term_pk", "synonym")
     new_syn, synonyms = insert_absent(store.synonyms, syn_cand, ["term_pk", "synonym"],
                                       {"synonym_type": F.lit(None).cast("string")}, schemas.SYNONYMS)

@@ -2,6 +2,7 @@
 cascading deletes and the streaming load against the batch load."""
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -190,3 +191,13 @@ def test_broken_run_closes_later_and_keeps_the_reason(spark, tables, tmp_path, e
     closing = [e for e in spark.read.parquet(os.path.join(root, "ledger")).collect() if e["status"] == "failed"]
     assert len(closing) == 1 and closing[0]["error_message"] == message
     assert closing[0]["completed_at"] > closing[0]["started_at"]
+
+
+def test_links_and_terms_are_never_broadcast(tables):
+    edges = load.plan_edges(tables.term_pages, tables.parent_responses, tables.stored_terms).resolved
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+) \[(\w+)#\d+L?(?:, (\w+)#\d+)?\], \[", plan)
+    assert {("SortMergeJoin", "url", ""), ("SortMergeJoin", "iri", ""), ("SortMergeJoin", "parent_iri", "")} <= set(joins)
+    # Parsed pages are found by crawl and page, so a long crawl is spread over the tasks.
+    assert ("SortMergeJoin", "crawl_id", "page") in joins
+    assert not [j for j in joins if j[0] == "BroadcastHashJoin" and j[1] != "crawl_id"]
