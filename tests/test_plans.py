@@ -1,8 +1,11 @@
 """Plan checks: work stays in the JVM, scans read only the columns they need."""
 
+import datetime as dt
+
 import pytest
 
-from termweave.operators import limit
+from termweave.operators import feed, limit
+from termweave.operators import records as R
 from termweave.plans import catalog, load
 from termweave.sources.tables import Tables
 
@@ -49,3 +52,15 @@ def test_iris_of_dropped_edges_are_not_broadcast(spark):
     dropped = load.dropped_edges(refs, spark.createDataFrame([("a",)], "iri string"))
     assert "Broadcast" not in plan_text(dropped)
     assert [r["reason"] for r in dropped.collect()] == ["unknown_parent"]
+
+
+def test_landed_bodies_are_spread_over_all_tasks(spark):
+    # Made-up answers, so small that adaptive execution would give them all to one task.
+    at = dt.datetime(2026, 1, 5)
+    responses = spark.createDataFrame([(f"u{i}", 200, at, '{"_embedded": {"terms": [{"iri": "p"}, {"iri": "p"}, 1]}}') for i in range(20)],
+                                      "url string, status int, fetched_at timestamp_ntz, body string")
+    refs = R.parent_iris(responses)
+    assert refs.count() == 20 and refs.rdd.getNumPartitions() == 4
+    pages = spark.createDataFrame([(i, 0, 200, at, '{"_embedded": {"terms": [{}]}}') for i in range(20)],
+                                  "crawl_id bigint, page int, status int, fetched_at timestamp_ntz, body string")
+    assert feed.used_pages(pages).select("crawl_id", "good").rdd.getNumPartitions() == 4
