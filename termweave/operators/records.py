@@ -14,6 +14,7 @@ from termweave.functions.fingerprint import content_hash
 from termweave.functions.iri import canonical_iri
 from termweave.functions.text import strip, strip_or_empty
 from termweave.operators.feed import feed_position
+from termweave.operators.keys import dealt_by
 
 # Structured cross-reference databases whose upper-cased name contains one of
 # these count as MeSH; annotation entries must start with the exact prefix.
@@ -157,15 +158,14 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def parent_iris(responses: DataFrame) -> DataFrame:
     """Parent references per url from its latest response when that is a 200 with a
-    JSON object body, raw (parent_ref) and canonicalized (parent_iri)."""
-    latest = latest_responses(responses).where(F.col("status") == 200)
-    doc = J.parse_object(F.col("body"))
-    terms = latest.select("url", F.explode(J.array_at(doc, "$._embedded.terms")).alias("t"))
-    refs = (terms.where(J.is_object(F.col("t")))
-            .select("url", J.string_at(F.col("t"), "$.iri").alias("parent_ref"))
-            .where(F.col("parent_ref").isNotNull() & (F.col("parent_ref") != ""))
-            .distinct())
-    return refs.select("url", "parent_ref", canonical_iri(F.col("parent_ref")).alias("parent_iri"))
+    JSON object body, raw (parent_ref) and canonicalized (parent_iri).
+
+    Bodies are read before the latest response is picked, so only references are sorted."""
+    terms = F.filter(J.array_at(J.parse_object(F.col("body")), "$._embedded.terms"), J.is_object)
+    refs = F.filter(F.transform(terms, lambda t: J.string_at(t, "$.iri")), lambda r: r.isNotNull() & (r != ""))
+    read = responses.select("url", "fetched_at", F.when(F.col("status") == 200, F.array_distinct(refs)).alias("refs"))
+    latest = dealt_by(read, "url").groupBy("url").agg(F.max_by("refs", "fetched_at").alias("refs"))
+    return latest.select("url", F.explode("refs").alias("parent_ref")).select("url", "parent_ref", canonical_iri(F.col("parent_ref")).alias("parent_iri"))
 
 
 def lookup_outcomes(responses: DataFrame) -> DataFrame:

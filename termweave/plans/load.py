@@ -42,7 +42,7 @@ from termweave.operators import changes as C
 from termweave.operators import feed
 from termweave.operators import records as R
 from termweave.operators.integrity import touched_violations
-from termweave.operators.keys import assign_ids, next_id
+from termweave.operators.keys import assign_ids, dealt_by, next_id
 from termweave.operators.limit import find_boundary, pages_upto, records_upto
 from termweave.session import ensure_checkpoint_dir
 
@@ -151,6 +151,12 @@ def merged_iris(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return j.select("term_id", F.when(F.col("_f"), F.col("n_iri")).otherwise(F.col("iri")).alias("iri"))
 
 
+def _joined_by_iri(candidates: DataFrame, child: DataFrame, parent: DataFrame) -> DataFrame:
+    """Distinct (iri, parent_iri) with the terms that hold them."""
+    children = dealt_by(candidates.select("iri", "parent_iri"), "iri").distinct().join(child.hint("merge"), "iri")
+    return dealt_by(children, "parent_iri").join(parent.hint("merge"), "parent_iri")
+
+
 @dataclass
 class EdgePlan:
     """The edge side of a full load, on business keys only."""
@@ -167,8 +173,7 @@ def plan_edges(pages: DataFrame, responses: DataFrame, stored_terms: DataFrame)
     cands = R.parent_link_urls(valid).join(R.parent_iris(responses).hint("merge"), "url")
     child = terms.select("iri", F.col("term_id").alias("child_term_id"))
     parent = terms.select(F.col("iri").alias("parent_iri"), F.col("term_id").alias("parent_term_id"))
-    resolved = (cands.select("iri", "parent_iri").distinct()
-                .join(child.hint("merge"), "iri").join(parent.hint("merge"), "parent_iri")
+    resolved = (_joined_by_iri(cands, child, parent)
                 .select("child_term_id", "parent_term_id").distinct())
     return EdgePlan(terms, cands, resolved)
 
@@ -198,8 +203,7 @@ def resolve_edges(links: DataFrame, parent_refs: DataFrame, terms: DataFrame):
                          F.col("term_id").alias("child_term_id"))
     parent = terms.select(F.col("iri").alias("parent_iri"), F.col("id").alias("parent_id"),
                           F.col("term_id").alias("parent_term_id"))
-    resolved = (cands.select("iri", "parent_iri").distinct()
-                .join(child.hint("merge"), "iri").join(parent.hint("merge"), "parent_iri")
+    resolved = (_joined_by_iri(cands, child, parent)
                 .select("child_id", "child_term_id", "parent_id", "parent_term_id")
                 .distinct())
     return cands, resolved
