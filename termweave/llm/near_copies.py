@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from termweave.llm.columns import boxed, unboxed
+from termweave.llm.key_filter import KEY, split_by_keys
 from termweave.llm.packed import chunks, deal_to_buckets, hash_windows, to_batches, unpack_bucket, with_key
 from termweave.operators.components import connected_components
 from termweave.session import ensure_checkpoint_dir
@@ -344,9 +345,9 @@ def _linked(docs: DataFrame) -> DataFrame:
         F.min(F.struct("_id", "_tag")).alias("key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
     # A linked set has four fifths of this one's shingles at the least.
     met = (one_each.join(_known_elsewhere(keyed.select("text"), weights), "class")
-           .where("common > (4 * n + 4) div 5 div 10").select("key.*"))
+           .where("common > (4 * n + 4) div 5 div 10").select("key.*").checkpoint())
     # Linked sets are all among these, so what they have in common is counted among these alone.
-    texts = keyed.join(met, ["_id", "_tag"], "left_semi").select("text").checkpoint()
+    texts = split_by_keys(keyed, met)[0].join(met, KEY, "left_semi").select("text").checkpoint()
     linkable = (one_each.join(_known_elsewhere(texts), "class").where("n - common <= n - ceil(n * 4 / 5)")
                 .select("class", (1 - F.col("common") / F.col("n")).alias("own")).checkpoint())
     sets = (texts.mapInArrow(_emit_sets, "class long, shingles array<long>").join(linkable.select("class"), "class", "left_semi")
@@ -373,9 +374,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, and all without words; the columns of ``docs``."""
-    linked = _linked(docs)
-    kept = (linked.where("root is not null").groupBy("root").agg(F.min(F.struct("_id", "_tag")).alias("key")).select("key.*")
-            .union(linked.where("root is null").select("_id", "_tag")))
+    linked = _linked(docs).select(*KEY, "root").checkpoint()
+    kept = (linked.where("root is not null").groupBy("root").agg(F.min(F.struct(*KEY)).alias("key")).select("key.*")
+            .union(linked.where("root is null").select(*KEY))).distinct()
+    # All other documents stay, so their texts need not move.
+    doubtful = (linked.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows")).join(kept.withColumn("kept", F.lit(True)), KEY, "left")
+                .where("kept is null or rows > 1"))
     keyed = with_key(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return (keyed.join(kept, ["_id", "_tag"], "left_semi").dropDuplicates(["_id", "_tag"])
+    some, rest = split_by_keys(keyed, doubtful)
+    return (some.join(kept, KEY, "left_semi").dropDuplicates(KEY).unionByName(rest)
             .select(*unboxed(docs, text=F.col("text"))))
