@@ -15,6 +15,8 @@ from xxhash import xxh3_64_intdigest
 
 #: Words that a task handles at once.
 CHUNK_WORDS = 1_500_000
+#: Text whose windows one bucket holds, about 2 million words.
+BUCKET_BYTES = 12_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = ("bucket int, known boolean, hashes binary, marks binary, ids binary, tags binary, counts binary, "
          "places binary")
@@ -89,12 +91,17 @@ def _values(planes: bytes, width: int, kind: type) -> np.ndarray:
     return out.view(kind).ravel()
 
 
+def _ids(steps: bytes) -> np.ndarray:
+    """Ids from the steps between them, which are mostly short in a stored table."""
+    return np.cumsum(_values(steps, 8, np.int64))
+
+
 def _packed(bucket: int, known: bool, hashes, marks, owner, places, ids, tags, hash_bytes: int) -> tuple:
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
     docs = owner[starts]
     counts = np.diff(starts, append=len(owner)).astype(np.uint32)
     return (bucket, known, b"" if known else _planes(hashes, hash_bytes), b"" if known else np.packbits(marks).tobytes(),
-            ids[docs].tobytes(), tags[docs].tobytes(), _planes(counts, 4), _planes(places, 4))
+            _planes(np.diff(ids[docs], prepend=0), 8), tags[docs].tobytes(), _planes(counts, 4), _planes(places, 4))
 
 
 def pack_windows(keys: list[tuple], hashes: np.ndarray, marks: np.ndarray, owner: np.ndarray, places: np.ndarray,
@@ -146,8 +153,9 @@ def _found(table: pa.Table, hash_bytes: int, parts: int) -> Iterator[tuple[int,
     rows.sort(key=lambda r: r["known"])
     sought = [r for r in rows if not r["known"]]
     places = np.concatenate([_values(r["places"], 4, np.int32) for r in rows])
-    ids, tags = (np.concatenate([np.repeat(np.frombuffer(r[c], kind), _values(r["counts"], 4, np.uint32)) for r in rows])
-                 for c, kind in (("ids", np.int64), ("tags", np.int32)))
+    counts = [_values(r["counts"], 4, np.uint32) for r in rows]
+    ids = np.concatenate([np.repeat(_ids(r["ids"]), n) for r, n in zip(rows, counts)])
+    tags = np.concatenate([np.repeat(np.frombuffer(r["tags"], np.int32), n) for r, n in zip(rows, counts)])
     hit = np.ones(len(places), bool)
     if sought:
         hashes = np.concatenate([_values(r["hashes"], hash_bytes, np.uint64) for r in sought])
@@ -176,14 +184,20 @@ def _per_document(table: pa.Table) -> Iterator[tuple[int, int, list[bytes]]]:
         yield int(ids[s]), int(tags[s]), [places[s:e].tobytes()]
 
 
+def count_buckets(docs: DataFrame) -> int:
+    """Buckets for the windows of all texts: one per shuffle partition, and more where they would hold over BUCKET_BYTES of text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def repeated_places(docs: DataFrame, windows: Callable[[Iterator[pa.RecordBatch], int], Iterator[tuple]],
-                    hash_bytes: int) -> DataFrame:
+                    hash_bytes: int, buckets: int) -> DataFrame:
     """Per document the places whose window hash occurs elsewhere too, as ``places`` (lists of int32 arrays).
 
-    ``windows`` turns batches of documents into rows of pack_windows.  The number of
-    buckets follows spark.sql.shuffle.partitions.
+    ``windows`` turns batches of documents into rows of pack_windows.  Fewer buckets take less
+    room, as each names its documents.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_schema = pa.schema([("bucket", pa.int32()), ("known", pa.bool_()), *(
         (c, pa.binary()) for c in ("hashes", "marks", "ids", "tags", "counts", "places"))])
     hit_schema = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("ids", "tags", "places"))])
@@ -193,7 +207,7 @@ def repeated_places(docs: DataFrame, windows: Callable[[Iterator[pa.RecordBatch]
         return to_batches(windows(batches, buckets), row_schema)
 
     def search(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(to_batches(_found(table, hash_bytes, buckets), hit_schema), hit_schema)
+        return pa.Table.from_batches(to_batches(_found(table, hash_bytes, parts), hit_schema), hit_schema)
 
     def gather(table: pa.Table) -> pa.Table:
         return pa.Table.from_batches(to_batches(_per_document(table), doc_schema, 5000), doc_schema)
@@ -227,5 +241,5 @@ def unpack_bucket(table: pa.Table, hash_bytes: int) -> tuple[np.ndarray, np.ndar
         counts = _values(counts, 4, np.uint32)
         parts.append((_values(hashes, hash_bytes, np.uint64),
                       np.unpackbits(np.frombuffer(marks, np.uint8), count=len(hashes) // hash_bytes).astype(bool),
-                      np.repeat(np.frombuffer(ids, np.int64), counts), np.repeat(np.frombuffer(tags, np.int32), counts)))
+                      np.repeat(_ids(ids), counts), np.repeat(np.frombuffer(tags, np.int32), counts)))
     return tuple(map(np.concatenate, zip(*parts)))

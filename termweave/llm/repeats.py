@@ -12,9 +12,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termweave.llm.packed import (chunks, hash_windows, pack_windows, repeated_places, split_words, to_batches,
-                                  window_places, with_key)
+from termweave.llm.key_filter import KEY, split_by_keys
+from termweave.llm.packed import (chunks, count_buckets, hash_windows, pack_windows, repeated_places, split_words,
+                                  to_batches, window_places, with_key)
+from termweave.session import ensure_checkpoint_dir
 
 PASSAGE_WORDS = 35
 BLOCK_WORDS = (PASSAGE_WORDS + 1) // 2
@@ -71,11 +74,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Texts shorter than a run, null or empty ones lose nothing.  Repeated rows count as
     copies of each other.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     keyed = with_key(docs.select("doc_id", "text"))
-    hits = repeated_places(keyed.select("_id", "_tag", "text"), _probe_blocks, BLOCK_HASH_BYTES)
+    buckets = count_buckets(keyed)
+    hits = repeated_places(keyed.select(*KEY, "text"), _probe_blocks, BLOCK_HASH_BYTES, buckets).checkpoint()
+    some, rest = split_by_keys(keyed, hits)
     # With doc_id this join moves the same columns as the last one, so Spark moves the texts once.
-    near = keyed.join(hits, ["_id", "_tag"]).select("_id", "_tag", "places", "doc_id", "text")
-    repeats = repeated_places(near, _extend_hits, PASSAGE_HASH_BYTES)
-    return keyed.join(repeats, ["_id", "_tag"], "left").select("doc_id", "text", "places").mapInArrow(
+    near = some.join(hits, KEY).select(*KEY, "places", "doc_id", "text")
+    repeats = repeated_places(near, _extend_hits, PASSAGE_HASH_BYTES, buckets)
+    found = some.join(repeats, KEY, "left").select("doc_id", "text", "places")
+    return found.union(rest.select("doc_id", "text", F.lit(None).cast("array<binary>"))).mapInArrow(
         _keep_rest, "doc_id long, n_words long, n_removed long, kept string")
-

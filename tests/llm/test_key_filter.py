@@ -1,6 +1,6 @@
-"""Only texts that a list of keys may name move between tasks."""
+"""Texts stay where they are unless their neighbours may matter."""
 
-from termweave.llm import near_copies
+from termweave.llm import near_copies, packed, repeats
 from termweave.llm.key_filter import KEY, split_by_keys
 from termweave.llm.packed import with_key
 from tests.test_plans import plan_text
@@ -23,3 +23,21 @@ def test_texts_without_near_copies_are_not_shuffled(spark):
     last = next(i for i, line in enumerate(lines) if i > union and line.startswith("+- ", lines[union].index("Union")))
     assert not any("hashpartitioning" in line for line in lines[last:])
     assert {r.doc_id for r in kept.collect()} == set(range(50)) - {1}
+
+
+def test_texts_without_repeats_are_not_shuffled(spark):
+    # Made-up texts that share no passage.
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(20)], "doc_id long, text string")
+    kept = repeats.remove_repeats(docs)
+    lines = plan_text(kept).splitlines()
+    union = next(i for i, line in enumerate(lines) if "Union" in line)
+    last = next(i for i, line in enumerate(lines) if i > union and line.startswith("+- ", lines[union].index("Union")))
+    assert not any("hashpartitioning" in line for line in lines[last:])
+    assert [r.n_removed for r in kept.collect()] == [0] * 20
+
+
+def test_buckets_follow_the_amount_of_text(spark, monkeypatch):
+    docs = spark.createDataFrame([("word " * 20,)] * 10 + [(None,)], "text string")
+    assert packed.count_buckets(docs) == 4
+    monkeypatch.setattr(packed, "BUCKET_BYTES", 100)
+    assert packed.count_buckets(docs) == 10
