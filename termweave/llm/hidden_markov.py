@@ -33,6 +33,8 @@ KEY_FIELDS = [("_id", pa.int64()), ("_tag", pa.int32()), ("doc_id", pa.int64()),
 KEY_TYPES = "_id long, _tag int, doc_id long, held_out boolean"
 #: Words of the corpus per bucket of codes; the number of buckets grows with the corpus.
 BUCKET_WORDS = 4_000_000
+#: Bytes sent of a rare word's code; its bucket tells the rest.
+CODE_BYTES = 7
 #: Words and positions that a task handles at once.
 CHUNK_WORDS = 1_000_000
 LATTICE = 200_000
@@ -163,10 +165,10 @@ def rare_word_counts(coded: DataFrame, frequent: np.ndarray, buckets: int) -> Da
             rare = _symbols(words, frequent) > END
             training = np.array([not k[3] for k in keys])
             yield from deal_to_buckets(words[rare], training[owner[rare]], owner[rare], np.array([k[0] for k in keys], np.int64),
-                                       np.array([k[1] for k in keys], np.int32), buckets, 8, times[rare])
+                                       np.array([k[1] for k in keys], np.int32), buckets, CODE_BYTES, times[rare])
 
     def count(table: pa.Table) -> pa.Table:
-        codes, training, ids, tags = unpack_bucket(table, 8)
+        codes, training, ids, tags = unpack_bucket(table, CODE_BYTES)
         times = unpack_amounts(table)
         words, word = np.unique(codes, return_inverse=True)
         totals = np.bincount(word, times * training).astype(np.int64)
@@ -346,8 +348,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     known = np.concatenate([counts[:END + 1] > 0, np.zeros(GROUPS, bool)])
     within = np.concatenate([np.zeros(END + 1), np.log10(group_times + group_words + 1)])
     shared = docs.sparkSession.sparkContext.broadcast((model[:3], own, known, within))
-    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+    parts = {"own": "double", "within": "double", "log": "double"}
+    schema = pa.schema([*KEY_FIELDS, ("n_tokens", pa.int64()), ("frequent_known", pa.int64()), ("n_rare", pa.int64()),
+                        *((c, pa.float64()) for c in parts)])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         (start, move, emit), own, known, within = shared.value
@@ -356,14 +359,18 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             logs = np.zeros(len(texts))
             for grid, which in lattices(texts):
                 logs[which] = log_probabilities(start, move, emit, grid)
-            others = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "held_out", "logs", "known", "rare")))
-            for symbols, log, (doc_id, held, rare_logs, rare_known, sent) in zip(texts, logs.tolist(), others):
-                copies = (sent or 1) / max(1, int((symbols > END).sum()))
-                rare_log = (rare_logs or 0.0) / copies
-                base = own[symbols].sum() + rare_log - len(symbols) * np.log10(tokens + distinct + 1)
-                yield (doc_id, held, len(symbols), int(known[symbols].sum() + round((rare_known or 0) / copies)), tokens,
-                       float(base), float(log + rare_log - within[symbols].sum()))
-
-    return encoded.join(found.where("label is null").drop("label", "times", "words"), ["_id", "_tag"], "left").mapInArrow(
-        lambda b: to_batches(rows(b), schema, 5000),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            for symbols, log, *key in zip(texts, logs.tolist(), *(batch.column(c).to_pylist() for c in KEYS)):
+                yield (*key, len(symbols), int(known[symbols].sum()), int((symbols > END).sum()), float(own[symbols].sum()),
+                       float(within[symbols].sum()), log)
+
+    # Texts are scored where they are; only a few numbers of each are joined.
+    scored = encoded.mapInArrow(lambda b: to_batches(rows(b), schema, 5000), ", ".join(
+        [KEY_TYPES, "n_tokens long, frequent_known long, n_rare long", *(f"{c} {t}" for c, t in parts.items())]))
+    copies = F.coalesce("rare", F.lit(1.0)) / F.greatest("n_rare", F.lit(1))
+    rare_log = F.coalesce("logs", F.lit(0.0)) / copies
+    return scored.join(found.where("label is null").drop("label", "times", "words"), ["_id", "_tag"], "left").select(
+        "doc_id", "held_out", "n_tokens",
+        (F.col("frequent_known") + F.bround(F.coalesce("known", F.lit(0.0)) / copies).cast("long")).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("own") + rare_log - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
+        (F.col("log") + rare_log - F.col("within")).alias("score"))

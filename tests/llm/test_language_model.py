@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.llm import hidden_markov
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,11 @@ def test_long_texts_in_stretches_give_the_same_counts(monkeypatch):
     for a, b in zip(whole, parts):
         assert a == pytest.approx(b)
     assert whole[1].sum() == pytest.approx(49) and whole[2].sum() == pytest.approx(50)
+
+
+def test_language_model_scores_texts_before_it_joins_them(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(10)], "doc_id long, text string")
+    scores = hidden_markov.score_documents(docs, F.col("doc_id") == 2)
+    assert "MapInArrow" not in plan_text(scores).split("Join")[0]
+    assert scores.count() == 10
