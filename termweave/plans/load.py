@@ -32,7 +32,7 @@ import os
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -393,6 +393,8 @@ class LoadResult:
     counts: dict
     violations: list
     quarantine: str
+    #: The parent links of the records loaded (``iri``, ``term_id``, ``url``, ``at``), for steps that follow a load.
+    links: DataFrame | None = None
 
 
 def _as_datetime(run_ts):
@@ -464,13 +466,16 @@ def run_load(spark: SparkSession, pages: DataFrame | Callable[[], DataFrame], re
     ``out_root/ledger``.  ``pages`` may be a function that lands them first.
     Returns the published terms, or the input terms when the run failed.
     """
+    links = []
+
     def build(quarantine: str) -> tuple[Built, dict]:
         plan = plan_load(pages() if callable(pages) else pages, responses, store, mode, run_ts, limit if mode == "test" else 0)
+        links.append(plan.links)
         plan.rejected.write.mode("errorifexists").parquet(quarantine)
         return Built(plan.terms, plan.candidates, plan.resolved, plan.new_synonyms, plan.new_edges, plan.new_xrefs, plan.synonyms,
                      plan.relationships, plan.xrefs, plan.violations), plan.counts.first().asDict()
 
-    return run_logged(spark, build, store, out_root, mode, run_ts, history)
+    return replace(run_logged(spark, build, store, out_root, mode, run_ts, history), links=links[0])
 
 
 def run_monthly(spark: SparkSession, pages: DataFrame, responses: DataFrame, store: Store, out_root: str,

@@ -171,6 +171,13 @@ def test_lookups_and_late_edges(spark, name, tmp_path):
     assert again <= {r["url"] for r in spark.read.parquet(os.path.join(str(tmp_path), "failed_links")).collect()}
 
 
+def test_repeated_lookups_read_the_feed_once(spark, tmp_path, monkeypatch):
+    parsed, parse = [], load.feed.term_records
+    monkeypatch.setattr(load.feed, "term_records", lambda pages: parsed.append(pages) or parse(pages))
+    catalog.repeat_failed_lookups(spark, data_dir("sf0.001"), out_root=str(tmp_path))
+    assert len(parsed) == 1
+
+
 def test_load_from_service_looks_up_changed_terms_only(spark, tmp_path):
     name = data_dir("sf0.001")
     t = Tables(spark, name)
